@@ -152,3 +152,32 @@ def positional_fields(lines: DataFrame, area: str, kind: str, width: int) -> Dat
     rows = rows.withColumn("_fields", fields)
     return rows.select("file_name", "line_no",
                        *[F.try_element_at(F.col("_fields"), F.lit(i)).alias(f"c{i}") for i in range(1, width + 1)])
+
+
+def classify_lines(lines: DataFrame, quoted: bool = True) -> DataFrame:
+    """Every line of every delivered file, checked against its own file kind.
+
+    Output: ``file_name, line_no, line, area, day, kind, is_data, _fields,
+    reason``. ``is_data`` marks non-blank lines after the header; ``reason`` is
+    NULL for a data line that loads (and for header and blank lines).
+    """
+    parts = with_path_parts(lines)
+    text = without_cr(F.col("line"))
+    is_data = (F.col("line_no") > 1) & (text != "")
+    rows = parts.withColumns({"is_data": is_data, "_fields": split_fields(text, quoted)})
+    reason = None
+    for (area, kind), ddl in schemas.FILE_KINDS.items():
+        _, kind_reason = typed_fields(F.col("_fields"), ddl)
+        cond = (F.col("area") == area) & (F.col("kind") == kind)
+        reason = F.when(cond, kind_reason) if reason is None else reason.when(cond, kind_reason)
+    return rows.withColumn("reason", F.when(F.col("is_data"), reason)).select(
+        "file_name", "line_no", "line", "area", "day", "kind", "is_data", "_fields", "reason")
+
+
+def typed_rows(classified: DataFrame, area: str, kind: str) -> DataFrame:
+    """Typed columns of the data lines of one file kind that load, with ``file_name`` and ``day``."""
+    ddl = schemas.FILE_KINDS[(area, kind)]
+    typed, _ = typed_fields(F.col("_fields"), ddl)
+    rows = classified.where((F.col("area") == area) & (F.col("kind") == kind)
+                            & F.col("is_data") & F.col("reason").isNull())
+    return rows.select("file_name", "line_no", "day", *typed)
