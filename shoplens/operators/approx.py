@@ -29,12 +29,13 @@ def approx_distinct_per_group(df: DataFrame, group: str, value: str, out_col: st
     """
     est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"),
                                 F.count(F.lit(1)).alias("sale_rows"))
+    # The groups to recount: one row per group, joined back by the planner's
+    # choice (broadcast while the list is small, a shuffle otherwise).
     small = est.where(F.col("_est") < exact_below).select(F.col(group).alias("_g"))
-    rows_of_small = df.join(F.broadcast(small), df[group].eqNullSafe(small["_g"]), "left_semi")
-    exact = (rows_of_small.where(F.col(value).isNotNull())
-             .groupBy(group, value).agg()
-             .groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact, est[group].eqNullSafe(exact[group]), "left").drop(exact[group])
+    rows_of_small = df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi")
+    exact = (rows_of_small.where(F.col(value).isNotNull()).select(F.col(group).alias("_xg"), value).distinct()
+             .groupBy("_xg").agg(F.count(F.lit(1)).alias("_exact")))
+    joined = est.join(exact, est[group].eqNullSafe(exact["_xg"]), "left")
     small_no_values = F.when(F.col("_est") < exact_below, F.lit(0))
     return joined.select(
         group,

@@ -1,13 +1,15 @@
 """Session settings and storage locations.
 
 Jobs that write tables (stored aggregates, loads, published reports) put them
-under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``. The
-library never invents a machine-local folder: if the setting is missing the
-caller has to provide one.
+under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``. On a
+cluster the library never invents a folder: if the setting is missing the
+caller has to provide one. Only a session running in local mode, where the
+executors share the machine's disk, gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="shoplens-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
