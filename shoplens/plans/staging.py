@@ -28,6 +28,21 @@ def scan_orders(lines: DataFrame, quoted: bool) -> DataFrame:
     return parsed.select("file_name", "line_no", *ORDER_COLUMNS, "bad_line")
 
 
+def manifest(lines: DataFrame) -> DataFrame:
+    """One row per delivered file: ``file_name, size_bytes``."""
+    return manifest_of_lines(lines)
+
+
+def positional(lines: DataFrame) -> DataFrame:
+    """Retail sales files by field position ``c1..c7``, all text, no line rejected."""
+    return positional_fields(lines, "retail", "sales", 7)
+
+
+def load_quarantine_lines(lines: DataFrame) -> DataFrame:
+    """Every bad data line of every delivered file with its reason."""
+    return bad_line_reasons(lines)
+
+
 def csv_scan_quoted_job(spark: SparkSession, folder: str) -> DataFrame:
     """Food order files read with optional double-quote enclosure."""
     return scan_orders(landed_lines(spark, folder), quoted=True)
@@ -40,14 +55,14 @@ def csv_scan_plain_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered file with its size in bytes."""
-    return manifest_of_lines(landed_lines(spark, folder))
+    return manifest(landed_lines(spark, folder))
 
 
 def stage_positional_query_job(spark: SparkSession, folder: str) -> DataFrame:
     """Retail sales files by field position, all fields text, nothing rejected."""
-    return positional_fields(landed_lines(spark, folder), "retail", "sales", 7)
+    return positional(landed_lines(spark, folder))
 
 
 def load_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every bad line of every delivered file with its reason."""
-    return bad_line_reasons(landed_lines(spark, folder))
+    return load_quarantine_lines(landed_lines(spark, folder))
