@@ -91,12 +91,12 @@ def category_revenue_as_written(t: FoodTables) -> DataFrame:
     times its number of such menu rows. Computed from those two numbers, never
     from the pairs.
     """
-    grand = t.orders.agg(F.sum("total_amount").alias("_grand"), F.count(F.lit(1)).alias("_orders"))
+    grand = t.orders.select(F.sum("total_amount")).scalar()
+    orders = t.orders.select(F.count(F.lit(1))).scalar()
     items = t.items.where(F.col("food_id").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("_items"))
-    paired = items.crossJoin(F.broadcast(grand)).where(F.col("_orders") > 0)
-    out = paired.select("category", (F.col("_grand") * F.col("_items").cast("decimal(20,0)"))
-                        .cast(FOOD_TOTAL).alias("total_cat_revenue"))
+    out = items.where(orders > 0).select(
+        "category", (grand * F.col("_items").cast("decimal(20,0)")).cast(FOOD_TOTAL).alias("total_cat_revenue"))
     return out.orderBy(*_desc("total_cat_revenue", "category"))
 
 

@@ -218,12 +218,12 @@ def above_average_customers(t: RetailTables) -> DataFrame:
     """Customers whose total is strictly above the mean customer total.
 
     Compared exactly, without dividing: total * count(totals) > sum(totals).
-    The statistics are one row, broadcast.
+    The two statistics are scalar subqueries over the same totals.
     """
     totals = customer_totals(t, columns=("customer_name",))
-    stats = totals.agg(F.sum("total_spending").alias("_sum"), F.count("total_spending").alias("_cnt"))
-    above = totals.crossJoin(F.broadcast(stats)).where(
-        F.col("total_spending") * F.col("_cnt").cast("decimal(20,0)") > F.col("_sum"))
+    total_sum = totals.select(F.sum("total_spending")).scalar()
+    total_count = totals.select(F.count("total_spending").cast("decimal(20,0)")).scalar()
+    above = totals.where(F.col("total_spending") * total_count > total_sum)
     return above.select("customer_id", "customer_name", "total_spending").orderBy(
         *_desc_total("total_spending", "customer_id"))
 
