@@ -19,13 +19,11 @@ from shoplens.sources.csv_lines import bad_line_reasons, parse_kind, positional_
 from shoplens.sources.landing import manifest_of_lines
 from shoplens.sources.tables import landed_lines
 
-ORDER_COLUMNS = schemas.field_names(schemas.FOOD_ORDER_FEED)
-
 
 def scan_orders(lines: DataFrame, quoted: bool) -> DataFrame:
     """Every data line of every food orders file as typed columns or a flagged bad line."""
     parsed = parse_kind(lines, "food", "orders", quoted=quoted)
-    return parsed.select("file_name", "line_no", *ORDER_COLUMNS, "bad_line")
+    return parsed.select("file_name", "line_no", *schemas.field_names(schemas.FOOD_ORDER_FEED), "bad_line")
 
 
 def manifest(lines: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ and the order time a TIMESTAMP_NTZ (the files carry no zone).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import types as T
 
 # Stored tables, as delivered and typed (one row per delivered row).
@@ -51,31 +49,10 @@ FILE_KINDS = {
 SALES_COLUMNS = ["sale_id", "customer_id", "product_id", "branch_id", "quantity", "sale_date", "total_amount"]
 
 
-_SIMPLE_TYPES = {
-    "BIGINT": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(), "DATE": T.DateType(),
-    "TIMESTAMP_NTZ": T.TimestampNTZType(), "BOOLEAN": T.BooleanType(), "DOUBLE": T.DoubleType(),
-}
-_DECIMAL = re.compile(r"^DECIMAL\((\d+),(\d+)\)$")
-
-
-def _columns(ddl: str) -> list[tuple[str, str]]:
-    """``name TYPE`` pairs of a flat column list (commas inside parentheses kept)."""
-    parts = re.split(r",(?![^(]*\))", ddl)
-    return [tuple(p.strip().split(None, 1)) for p in parts if p.strip()]
-
-
-def _type_of(text: str) -> T.DataType:
-    text = text.strip().upper().replace(" ", "")
-    m = _DECIMAL.match(text)
-    if m:
-        return T.DecimalType(int(m.group(1)), int(m.group(2)))
-    return _SIMPLE_TYPES[text]
-
-
 def struct_of(ddl: str) -> T.StructType:
-    """The StructType of a flat DDL column list (no session needed)."""
-    return T.StructType([T.StructField(name, _type_of(t)) for name, t in _columns(ddl)])
+    """The StructType of a DDL column list, parsed by Spark (needs an active session)."""
+    return T.DataType.fromDDL(ddl)
 
 
 def field_names(ddl: str) -> list[str]:
-    return [name for name, _ in _columns(ddl)]
+    return [f.name for f in struct_of(ddl).fields]

@@ -56,3 +56,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/shoplens/{job}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(actions, workers: int = 4) -> list:
+    """Run independent Spark actions from a few threads, so their jobs share the cluster.
+
+    Each action is a callable that triggers its own distributed job (a write,
+    say). Small jobs otherwise leave most executors idle while they wait for
+    each other; together they keep them busy. Results come back in order; the
+    first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1 or workers <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

@@ -32,10 +32,10 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     final LF is not a line. A delivery batch folder bounds the size of a file,
     which is decoded by the task that reads it.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    exploded = files.select(relative_name(F.col("path"), root).alias("file_name"),
-                            F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"),
-                            F.size(F.split(text, "\n", -1)).alias("_n"), text.alias("_text"))
+    pieces = files.select(relative_name(F.col("path"), root).alias("file_name"),
+                          F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("_lines"))
+    exploded = pieces.select("file_name", F.posexplode("_lines").alias("_pos", "line"),
+                             F.size("_lines").alias("_n"))
     keep = ~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == ""))
     return exploded.where(keep).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
