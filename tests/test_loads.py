@@ -180,3 +180,22 @@ def test_incremental_load_takes_each_file_once(spark, odd, odd_lines, expected,
     incremental.load_new_retail_files(spark, wh, landing)
     cols = schemas.SALES_COLUMNS + ["feed_date"]
     assert _rows(loading.appended_sales(wh), cols) == want.get(("retail", "sales"), Counter())
+
+
+def test_daily_backlog_publishes_reports_of_all_loaded_days(spark, odd, odd_lines):
+    from shoplens.plans import suites
+
+    wh = Warehouse.create(spark, odd)
+    store = stored.build(spark, read_table(spark, odd, "shop_transactions"), wh.root)
+    days = loading.landed_days(odd_lines, "retail")
+    per_day = [suites.daily_run(wh, odd_lines, day, store, regenerate=day == days[-1]).collect()
+               for day in days]
+    sales_files = {r.file_name for r in odd_lines.select("file_name").distinct().collect()
+                   if r.file_name.startswith("retail/") and r.file_name.endswith("/sales.csv")}
+    assert {r.file_name for rows in per_day for r in rows} == sales_files
+    tables = suites.loaded_retail_tables(wh)
+    for name, report in suites.RETAIL_REPORTS.items():
+        published = spark.read.parquet(f"{wh.root}/reports/{name}")
+        assert Counter(map(tuple, published.collect())) == Counter(map(tuple, report(tables).collect())), name
+    rebuilt = sorted(stored.spending_per_customer(tables.sales).collect(), key=repr)
+    assert sorted(store.read().collect(), key=repr) == rebuilt
