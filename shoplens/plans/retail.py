@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplens.functions.money import RETAIL_TOTAL, exact_sum
 from shoplens.operators import (best_per_group, competition_rank, current_rows, running_total,
@@ -288,6 +289,30 @@ def daily_cumulative_revenue(t: RetailTables) -> DataFrame:
     return out.orderBy(F.asc_nulls_last("sale_date"))
 
 
+def category_daily_trend(t: RetailTables, days: int = 7) -> DataFrame:
+    """Revenue per (current category, sale_date) with its moving sum over ``days`` calendar days.
+
+    The moving sum for a day covers that day and the ``days - 1`` calendar days
+    before it in the same category; days without sales add nothing. Sales are
+    first summed per (product_id, sale_date), so the join with the current
+    products and the regrouping by category see one row per product and day,
+    not one per sale. The window then runs over at most one row per category
+    and day, so even a category holding most of the sales stays a small group.
+    Sales whose product has no current row drop out, as in the category totals.
+    A NULL sale date is its own group and its moving sum is its own revenue.
+    """
+    per_product_day = t.sales.groupBy("product_id", "sale_date").agg(
+        F.sum("total_amount").alias("_revenue"))
+    categories = current_products(t).select("product_id", "category")
+    per_day = per_product_day.join(categories, "product_id").groupBy("category", "sale_date").agg(
+        exact_sum("_revenue", RETAIL_TOTAL).alias("day_revenue"))
+    trailing = (Window.partitionBy("category").orderBy(F.unix_date("sale_date"))
+                .rangeBetween(-(days - 1), Window.currentRow))
+    out = per_day.withColumn(f"moving_{days}day_revenue",
+                             F.sum("day_revenue").over(trailing).cast(RETAIL_TOTAL))
+    return out.orderBy(F.asc_nulls_last("category"), F.asc_nulls_last("sale_date"))
+
+
 # --- folder jobs: (spark, folder) -> DataFrame -----------------------------
 
 
@@ -325,3 +350,4 @@ sales_dedup_job = _job(sales_dedup)
 revenue_latest_versions_job = _job(revenue_latest_versions)
 daily_branch_revenue_job = _job(daily_branch_revenue)
 daily_cumulative_revenue_job = _job(daily_cumulative_revenue)
+category_daily_trend_job = _job(category_daily_trend)
