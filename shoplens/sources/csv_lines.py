@@ -15,7 +15,8 @@ Rules:
 * plain format: every comma splits and quotes are ordinary characters;
 * an empty (or empty-quoted) field is NULL; nothing is trimmed;
 * a line with the wrong number of fields is bad (``field_count``); otherwise
-  a field that does not fit its declared type is bad (``bad_value``).
+  a field that does not fit its declared type is bad (``bad_value``), and so is
+  text with a replacement character, which stands for undecodable bytes.
 """
 
 from __future__ import annotations
@@ -28,21 +29,23 @@ from shoplens import schemas
 
 # One CSV field: a wholly quoted field (doubled quotes inside), or a run of
 # non-comma characters. Each match starts at the line start or after a comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
+# Quoted text is matched without backtracking, so its length doesn't matter.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+QUOTED_FIELD = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
-# Accepted text forms of typed fields.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Accepted text forms of typed fields, up to the very end: "$" would allow a line break there.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
 
 def without_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    """The line without its final CR; an earlier one belongs to the text."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def with_path_parts(lines: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def split_fields(text: Column, quoted: bool = True) -> Column:
 def field_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """``(value, fits)`` of one text field for a declared type; NULL text fits any type."""
     if isinstance(dtype, T.StringType):
-        return text, F.lit(True)
+        return text, text.isNull() | ~text.contains("\ufffd")
     if isinstance(dtype, T.LongType):
         pattern = INTEGER_TEXT
     elif isinstance(dtype, T.DecimalType):

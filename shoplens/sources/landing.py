@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 
 def relative_name(path_col, root: str):
-    """The part of a file URI after ``root``."""
-    return F.regexp_extract(path_col, re.escape(root.rstrip("/")) + r"/(.*)$", 1)
+    """The part of a file URI after ``root``, which may be written with or without its scheme."""
+    below = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root).strip("/")
+    return F.regexp_extract(path_col, "/" + re.escape(below) + r"/(.*)$", 1)
 
 
 def read_delivered_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
@@ -29,11 +30,13 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     """Split file contents into ``file_name, line_no, line`` rows.
 
     Each file is decoded as UTF-8 and split on LF; the empty piece after a
-    final LF is not a line. A delivery batch folder bounds the size of a file,
-    which is decoded by the task that reads it.
+    final LF is not a line. Bytes that are no UTF-8 become replacement
+    characters, which no line may hold: such a file is rejected, not an error. A
+    delivery batch folder bounds the size of a file, which is decoded by the task
+    that reads it.
     """
     pieces = files.select(relative_name(F.col("path"), root).alias("file_name"),
-                          F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("_lines"))
+                          F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n", -1).alias("_lines"))
     exploded = pieces.select("file_name", F.posexplode("_lines").alias("_pos", "line"),
                              F.size("_lines").alias("_n"))
     keep = ~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == ""))

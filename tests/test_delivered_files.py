@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.plans import staging
+from shoplens.sources import csv_lines
 
 from lineparse import split_plain, split_quoted, typed
 
@@ -114,3 +115,16 @@ def test_manifest_sizes_and_positional_fields(spark, lines):
     for r in pos:
         assert r.file_name.endswith("/sales.csv") and r.line_no > 1
     assert len(pos) > 0
+
+
+def test_long_quoted_fields_and_inner_returns(spark):
+    long, doubled = "x," * 50_000, '""' * 5_000
+    lines = ["h", f'1,"{long}","{doubled}",1.5,Mains,1', "1\r,a,b,1.5,Mains,1", "2,a,b,1.5,Mains,1\r", "3,a,b,1.5,Mains,1\r\r",
+             "4,a\ufffd,b,1.5,Mains,1"]
+    rows = [("food/2031-01-01/b/fooditems.csv", n, line) for n, line in enumerate(lines, 1)]
+    found = {r.line_no: r for r in csv_lines.parse_kind(
+        spark.createDataFrame(rows, "file_name string, line_no long, line string"), "food", "fooditems").collect()}
+    assert (found[2].name, found[2].description, found[2].reason) == (long, '"' * 5_000, None)
+    assert (found[4].food_id, found[4].availability) == (2, "1")
+    assert found[5].availability == "1\r"
+    assert [found[n].reason for n in (3, 6)] == ["bad_value", "bad_value"]
