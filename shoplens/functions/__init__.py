@@ -1,6 +1,6 @@
 """Column-expression helpers; every one is a built-in Spark expression."""
 
 from shoplens.functions.names import full_name
-from shoplens.functions.money import exact_sum, as_money
+from shoplens.functions.money import exact_sum
 
-__all__ = ["full_name", "exact_sum", "as_money"]
+__all__ = ["full_name", "exact_sum"]

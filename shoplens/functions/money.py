@@ -15,11 +15,6 @@ FOOD_TOTAL = "decimal(20,2)"    # sum of DECIMAL(10,2)
 RETAIL_TOTAL = "decimal(22,2)"  # sum of DECIMAL(12,2)
 
 
-def as_money(col: str | Column, dtype: str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(dtype)
-
-
 def exact_sum(col: str | Column, dtype: str) -> Column:
     """SUM skipping NULLs (NULL when every value is NULL), typed as ``dtype``."""
     c = F.col(col) if isinstance(col, str) else col

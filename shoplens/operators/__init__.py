@@ -1,16 +1,16 @@
 """Reusable DataFrame operators. Each takes DataFrames and column names and
 returns a DataFrame; none collects table rows to the Python driver."""
 
-from shoplens.operators.aggregates import grand_total, sum_by, totals_through_dimension
+from shoplens.operators.aggregates import salted_join, totals_through_dimension
 from shoplens.operators.approx import approx_distinct_per_group, approx_percentiles
-from shoplens.operators.dimensions import current_rows, one_row_per_id, upsert_latest
+from shoplens.operators.dimensions import current_rows, one_row_per_id
 from shoplens.operators.ranking import best_per_group, competition_rank, top_k
 from shoplens.operators.windows import running_total, running_total_small, with_overall_average
 
 __all__ = [
-    "grand_total", "sum_by", "totals_through_dimension",
+    "salted_join", "totals_through_dimension",
     "approx_distinct_per_group", "approx_percentiles",
-    "current_rows", "one_row_per_id", "upsert_latest",
+    "current_rows", "one_row_per_id",
     "best_per_group", "competition_rank", "top_k",
     "running_total", "running_total_small", "with_overall_average",
 ]

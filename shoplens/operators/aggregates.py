@@ -16,17 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sum_by(df: DataFrame, keys: str | Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    """Group by ``keys`` (NULL is a group) and compute the named aggregate columns."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
-
-
-def grand_total(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    """One row of aggregates over the whole input (NULL sums on empty input)."""
-    return df.agg(*[expr.alias(name) for name, expr in measures.items()])
-
-
 def totals_through_dimension(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
                              measures: dict[str, Column], dim_columns: Sequence[str]) -> DataFrame:
     """Per-id totals of ``fact`` joined (inner) to one-row-per-id ``dim``.
@@ -38,3 +27,15 @@ def totals_through_dimension(fact: DataFrame, fact_key: str, dim: DataFrame, dim
         *[expr.alias(name) for name, expr in measures.items()])
     joined = per_id.join(dim.select(dim_key, *dim_columns), on=dim_key, how="inner")
     return joined.select(dim_key, *dim_columns, *measures.keys())
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, salts: int = 16) -> DataFrame:
+    """Join facts to a dimension with one row per ``key``, each key's facts dealt over ``salts`` tasks.
+
+    For results with a row per fact, which can't be totalled first: an account
+    with a tenth of all rows then doesn't land in one task. Each dimension row
+    is repeated ``salts`` times.
+    """
+    salt = F.pmod(F.xxhash64(*[c for c in facts.columns if c != key]), F.lit(salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"]).drop("_salt")

@@ -11,36 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: a 5% error is five standard deviations.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly.
-EXACT_BELOW = 200
+# Theta sketches keep up to 2 ** 14 hashes: exact below that, about 1% off above.
+SKETCH_SIZE_LOG2 = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10000
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, out_col: str,
-                              rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group: estimated number of distinct non-NULL ``value`` and the row count.
+                              size_log2: int = SKETCH_SIZE_LOG2) -> DataFrame:
+    """Per group: number of distinct non-NULL ``value`` and the row count, in one scan.
 
-    Groups whose estimate is small are recounted exactly (their distinct pairs
-    are few by construction), so small groups are exact and large ones carry
-    the sketch's relative error. NULL ``group`` is a group of its own.
+    A group with fewer values than the sketch holds is counted exactly; larger
+    ones carry the sketch's relative error. NULL ``group`` is a group of its own.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"),
-                                F.count(F.lit(1)).alias("sale_rows"))
-    # The groups to recount: one row per group, joined back by the planner's
-    # choice (broadcast while the list is small, a shuffle otherwise).
-    small = est.where(F.col("_est") < exact_below).select(F.col(group).alias("_g"))
-    rows_of_small = df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi")
-    exact = (rows_of_small.where(F.col(value).isNotNull()).select(F.col(group).alias("_xg"), value).distinct()
-             .groupBy("_xg").agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact, est[group].eqNullSafe(exact["_xg"]), "left")
-    small_no_values = F.when(F.col("_est") < exact_below, F.lit(0))
-    return joined.select(
-        group,
-        F.coalesce(F.col("_exact"), small_no_values, F.col("_est")).cast("double").alias(out_col),
-        "sale_rows")
+    counted = df.groupBy(group).agg(F.theta_sketch_agg(value, size_log2).alias("_sketch"), F.count(F.lit(1)).alias("sale_rows"))
+    estimate = F.coalesce(F.theta_sketch_estimate("_sketch"), F.lit(0)).cast("double")
+    return counted.select(group, estimate.alias(out_col), "sale_rows")
 
 
 def approx_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[float],

@@ -38,14 +38,6 @@ def current_rows(feed: DataFrame, key: str | Sequence[str], order_col: str = "fe
     return feed.groupBy(*keys).agg(picked).select(*out_cols)
 
 
-def upsert_latest(history: DataFrame, new_rows: DataFrame, key: str,
-                  order_col: str = "feed_date") -> DataFrame:
-    """Merge new delivered rows into a history feed: the latest row per key wins."""
-    merged = history.unionByName(new_rows.select(*history.columns))
-    return current_rows(merged, key, order_col, payload=[c for c in history.columns if c not in (key, order_col)],
-                        keep_order_col=True).select(*history.columns)
-
-
 def one_row_per_id(df: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
     """One row per ``key`` when the rows of a key may disagree and any one will do.
 

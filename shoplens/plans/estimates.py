@@ -1,8 +1,7 @@
 """Approximate retail statistics with stated error bounds.
 
-* Distinct customers per branch: a HyperLogLog++ sketch per branch with a 1%
-  relative standard deviation, so a 5% error is five standard deviations
-  away; branches whose estimate is small are recounted exactly.
+* Distinct customers per branch: a theta sketch per branch, exact for the
+  thousands of customers it holds and about 1% off beyond.
 * Median and 90th-percentile sale amount per category: Greenwald-Khanna
   quantile sketches (``percentile_approx``) with accuracy 10,000, so the rank
   error is at most n / 10,000, well inside 1% of n.
@@ -16,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approx_distinct_per_group, approx_percentiles
+from shoplens.operators import approx_distinct_per_group, approx_percentiles, salted_join
 from shoplens.plans.retail import current_products
 from shoplens.sources.tables import RetailTables
 
@@ -31,7 +30,7 @@ def distinct_customers_per_branch(t: RetailTables) -> DataFrame:
 def sale_amount_quantiles(t: RetailTables) -> DataFrame:
     """Per current product category: approximate median and p90 sale amount, exact count."""
     categories = current_products(t).select("product_id", "category")
-    sales = t.sales.select("product_id", "total_amount").join(categories, "product_id")
+    sales = salted_join(t.sales.select("product_id", "total_amount"), categories, "product_id")
     out = approx_percentiles(sales, "category", "total_amount", [0.5, 0.9],
                              ["median_amount", "p90_amount"], "n_amounts")
     return out.select("category", F.col("median_amount").cast("decimal(12,2)"),

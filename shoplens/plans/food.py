@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import full_name
 from shoplens.functions.money import FOOD_TOTAL, exact_sum
-from shoplens.operators import one_row_per_id, top_k, totals_through_dimension
+from shoplens.operators import one_row_per_id, salted_join, top_k, totals_through_dimension
 from shoplens.sources.tables import FoodTables
 
 ORDER_COLUMNS = ["order_id", "customer_id", "food_id", "quantity", "order_date", "status", "total_amount"]
@@ -123,10 +123,10 @@ def orders_after(t: FoodTables, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Orders strictly after midnight starting ``cutoff``, with the customer's name, oldest first.
 
     The cutoff is a literal of the column's type, so the filter reaches the scan.
+    It is cast from text, which no time zone can shift.
     """
-    start = dt.datetime.combine(cutoff, dt.time())
-    recent = t.orders.where(F.col("order_date") > F.lit(start).cast("timestamp_ntz"))
-    joined = recent.join(named_customers(t), "customer_id")
+    recent = t.orders.where(F.col("order_date") > F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
+    joined = salted_join(recent, named_customers(t), "customer_id")
     return joined.select("order_id", "customer_name", "order_date", "status", "total_amount").orderBy(
         F.asc("order_date"))
 
