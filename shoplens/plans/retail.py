@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoplens.functions.money import RETAIL_TOTAL, exact_sum
-from shoplens.operators import (best_per_group, competition_rank, current_rows, running_total,
+from shoplens.operators import (best_per_group, competition_rank, current_rows, running_total, salted_join,
                                 running_total_small, top_k, totals_through_dimension, with_overall_average)
 from shoplens.schemas import SALES_COLUMNS
 from shoplens.sources.tables import RetailTables
@@ -239,7 +239,7 @@ def sales_report_rows(t: RetailTables) -> DataFrame:
     products = current_products(t)
     branches = current_branches(t).withColumnRenamed("city", "branch_city")
     s = t.sales.select(*SALES_COLUMNS)
-    joined = s.join(customers, "customer_id").join(products, "product_id").join(branches, "branch_id")
+    joined = salted_join(s, customers, "customer_id").join(products, "product_id").join(branches, "branch_id")
     return joined.select("sale_id", "sale_date", "customer_id", "customer_name", "membership",
                          "product_id", "product_name", "category", "price",
                          "branch_id", "branch_name", "branch_city", "quantity", "total_amount")
@@ -289,6 +289,40 @@ def daily_cumulative_revenue(t: RetailTables) -> DataFrame:
     return out.orderBy(F.asc_nulls_last("sale_date"))
 
 
+def customer_retention(t: RetailTables) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each later one, and for how much.
+
+    Sales are first totalled per customer and month, so even the walk-in account
+    is a few rows before anything is joined or counted.
+    """
+    dated = t.sales.where("customer_id is not null and sale_date is not null")
+    monthly = dated.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum("total_amount").alias("spent"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    return (monthly.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("customers"), exact_sum("spent", "decimal(22,2)").alias("revenue"))
+        .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "customers", "revenue"))
+
+
+def discount_by_product(t: RetailTables) -> DataFrame:
+    """Revenue of each product beside what the same sales would bring at the list prices of their days.
+
+    A sale's list price is the latest one delivered by its date, the highest if
+    a day brought several. Sales are first totalled per product and day, with
+    prices as rows between them, so that one window finds the price for each day.
+    """
+    priced = t.products.groupBy("product_id", F.col("feed_date").alias("day")).agg(F.max("price").alias("price")).select(
+        "product_id", "day", F.struct("price").alias("list"), *[F.lit(None).alias(c) for c in ("rows", "revenue", "quantity")])
+    sold = (t.sales.where("sale_date is not null and quantity is not null and total_amount is not null")
+            .groupBy("product_id", F.col("sale_date").alias("day")).agg(
+                F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("quantity")))
+    until = Window.partitionBy("product_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    listed = sold.unionByName(priced, allowMissingColumns=True).withColumn("price", F.last("list", ignorenulls=True).over(until)["price"])
+    return listed.where("rows is not null and price is not null").groupBy("product_id").agg(
+        F.sum("rows").alias("sale_rows"), exact_sum("revenue", "decimal(22,2)").alias("revenue"),
+        F.sum((F.col("price") * F.col("quantity").cast("decimal(20,0)")).cast("decimal(38,2)")).cast("decimal(38,2)").alias("list_revenue"))
+
+
 def category_daily_trend(t: RetailTables, days: int = 7) -> DataFrame:
     """Revenue per (current category, sale_date) with its moving sum over ``days`` calendar days.
 
@@ -351,3 +385,5 @@ revenue_latest_versions_job = _job(revenue_latest_versions)
 daily_branch_revenue_job = _job(daily_branch_revenue)
 daily_cumulative_revenue_job = _job(daily_cumulative_revenue)
 category_daily_trend_job = _job(category_daily_trend)
+customer_retention_job = _job(customer_retention)
+discount_by_product_job = _job(discount_by_product)

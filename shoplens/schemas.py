@@ -32,6 +32,7 @@ TABLES = {
     "food_menu_feed": FOOD_MENU_FEED,
     "food_order_feed": FOOD_ORDER_FEED,
     "landed_lines": LANDED_LINES,
+    "food_signup_lines": LANDED_LINES,
 }
 
 # Delivered CSV files: the columns of each file kind, in file order. The file
@@ -42,6 +43,7 @@ FILE_KINDS = {
     ("retail", "branches"): "branch_id BIGINT, branch_name STRING, city STRING",
     ("retail", "sales"): ("sale_id BIGINT, customer_id BIGINT, product_id BIGINT, branch_id BIGINT, "
                           "quantity BIGINT, sale_date DATE, total_amount DECIMAL(12,2)"),
+    ("food", "customers"): FOOD_CUSTOMER_FEED,
     ("food", "orders"): FOOD_ORDER_FEED,
     ("food", "fooditems"): FOOD_MENU_FEED,
 }

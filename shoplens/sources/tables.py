@@ -26,6 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.struct_of(ddl).fields])
 
 
+def relation(folder: str, name: str) -> str:
+    """The stored table as text for a FROM clause, with its declared column types.
+
+    A query defined by such text lists the table's files anew on each read.
+    """
+    columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}"
+                        for f in schemas.struct_of(schemas.TABLES[name]).fields)
+    return f"(SELECT {columns} FROM parquet.`{table_path(folder, name)}`)"
+
+
 @dataclass
 class RetailTables:
     """The four retail tables: three dimension feeds and the sales fact."""

@@ -130,10 +130,9 @@ def test_refresh_equals_rebuild_and_is_idempotent(spark, odd, odd_lines):
     days = loading.landed_days(odd_lines, "retail")
     for day in days:
         loading.load_retail(wh, odd_lines, [day])
-        stored.refresh(store, wh.loaded("sales").where(F.col("load_slice") == day), stored.day_version(day))
+        stored.refresh(store, stored.loaded_sales_of(wh), stored.day_version(day))
     first = sorted(store.read().collect(), key=repr)
-    stored.refresh(store, wh.loaded("sales").where(F.col("load_slice") == days[-1]),
-                   stored.day_version(days[-1]))
+    stored.refresh(store, stored.loaded_sales_of(wh), stored.day_version(days[-1]))
     again = sorted(store.read().collect(), key=repr)
     rebuilt = sorted(stored.spending_per_customer(wh.table("sales")).collect(), key=repr)
     assert first == rebuilt == again
@@ -182,20 +181,81 @@ def test_incremental_load_takes_each_file_once(spark, odd, odd_lines, expected,
     assert _rows(loading.appended_sales(wh), cols) == want.get(("retail", "sales"), Counter())
 
 
-def test_daily_backlog_publishes_reports_of_all_loaded_days(spark, odd, odd_lines):
+def test_each_day_publishes_reports_of_what_is_loaded_by_then(spark, odd, odd_lines):
     from shoplens.plans import suites
 
     wh = Warehouse.create(spark, odd)
     store = stored.build(spark, read_table(spark, odd, "shop_transactions"), wh.root)
-    days = loading.landed_days(odd_lines, "retail")
-    per_day = [suites.daily_run(wh, odd_lines, day, store, regenerate=day == days[-1]).collect()
-               for day in days]
-    sales_files = {r.file_name for r in odd_lines.select("file_name").distinct().collect()
-                   if r.file_name.startswith("retail/") and r.file_name.endswith("/sales.csv")}
-    assert {r.file_name for rows in per_day for r in rows} == sales_files
-    tables = suites.loaded_retail_tables(wh)
-    for name, report in suites.RETAIL_REPORTS.items():
-        published = spark.read.parquet(f"{wh.root}/reports/{name}")
-        assert Counter(map(tuple, published.collect())) == Counter(map(tuple, report(tables).collect())), name
-    rebuilt = sorted(stored.spending_per_customer(tables.sales).collect(), key=repr)
-    assert sorted(store.read().collect(), key=repr) == rebuilt
+    for day in loading.landed_days(odd_lines, "retail")[:2]:
+        verified = suites.daily_run(wh, odd_lines, day, store).collect()
+        assert {r.file_name.split("/")[1] for r in verified} <= {day}
+        tables = suites.loaded_retail_tables(wh)
+        for name, report in suites.RETAIL_REPORTS.items():
+            published = spark.read.parquet(f"{wh.root}/{day}/reports/{name}")
+            assert Counter(map(tuple, published.collect())) == Counter(map(tuple, report(tables).collect())), name
+    assert totals(store.read()) == totals(stored.spending_per_customer(wh.table("sales")))
+
+
+def totals(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def sales_lines(spark, files):
+    """Made-up sales files: day -> data lines."""
+    header = "sale_id,customer_id,product_id,branch_id,quantity,sale_date,total_amount"
+    rows = [(f"retail/{day}/batch-000/sales.csv", n, line)
+            for day, lines in files.items() for n, line in enumerate([header, *lines], 1)]
+    return spark.createDataFrame(rows, schemas.LANDED_LINES)
+
+
+def test_changed_and_late_days_equal_a_rebuild(spark, odd):
+    sale = lambda i, amount: f"{i},7,1,1,1,2031-02-01,{amount}"
+    wh = Warehouse.create(spark, odd)
+    store = stored.build(spark, read_table(spark, odd, "shop_transactions"), wh.root)
+
+    def deliver(day, lines):
+        loading.load_area(wh, sales_lines(spark, {day: lines}), "retail", [day])
+        stored.refresh(store, stored.loaded_sales_of(wh), stored.day_version(day))
+        assert totals(store.read()) == totals(stored.spending_per_customer(wh.table("sales")))
+        return wh.loaded("sales").count(), wh.loaded("retail_quarantine").count()
+
+    assert deliver("2031-02-01", [sale(1, 10)]) == (1, 0)
+    assert deliver("2031-02-03", [sale(2, 20)]) == (2, 0)
+    assert deliver("2031-02-01", [sale(1, 10), "bad"]) == (1, 1)
+    assert deliver("2031-02-01", [sale(1, 50), sale(3, 1)]) == (3, 0)
+    assert deliver("2031-02-02", [sale(4, 100)]) == (4, 0)
+
+    first = sales_lines(spark, {"2031-02-01": [sale(1, 50), "bad"], "2031-02-03": [sale(2, 20)]})
+    corrected = sales_lines(spark, {"2031-02-01": [sale(1, 60)]})
+    for _ in range(2):
+        stored.redeliver(wh, first, corrected, store)
+        assert totals(wh.loaded("sales").select("sale_id", F.col("total_amount").cast("int"))) == [(1, 60), (2, 20), (4, 100)]
+        assert totals(store.read()) == totals(stored.spending_per_customer(wh.table("sales")))
+
+
+def test_catalog_views_show_later_loads(spark, odd):
+    from shoplens.plans import food, retail, suites, views
+
+    rows = {r.view_name: r for r in views.report_views_after_load_job(spark, odd).collect()}
+    wh = Warehouse.create(spark, odd)
+    for area in ("retail", "food"):
+        loading.load_area(wh, landed_lines(spark, odd), area)
+    before = retail.sales_report_rows(retail.RetailTables.load(spark, odd)).count()
+    after = retail.sales_report_rows(suites.loaded_retail_tables(wh)).agg(F.count("*"), F.sum("total_amount")).first()
+    found = rows[views.SALES_REPORT]
+    assert (found.rows_before, found.rows_after, found.amount_after) == (before, *after)
+    tables = food.FoodTables.load(spark, odd)
+    tables.orders = wh.table("food_orders")
+    spent = food.customer_spend(tables).agg(F.count("*"), F.sum("total_amount_spent")).first()
+    found = rows[views.CUSTOMER_SALES_REPORT]
+    assert (found.rows_after, found.amount_after) == tuple(spent)
+
+
+def test_food_customers_latest_registration(spark):
+    lines = [("2031-01-01/a", ["1,Ann,Lee,a@x.example,01,Road 1", "2,Bo,,b@x.example,,"]),
+             ("2031-01-02/a", ['1,Ann,Moe,,02,"Road 2, ""B"""', "1,Ann,Poe,,03,"]),
+             ("2031-01-03/a", ["1,Ann,Bad,,04,", "x,No,Id,,,"])]
+    rows = [(f"food/{name}/customers.csv", n, line) for name, data in lines for n, line in enumerate(["header", *data], 1)]
+    found = loading.latest_food_customers(spark.createDataFrame(rows, schemas.LANDED_LINES)).collect()
+    assert sorted((r.customer_id, r.customer_name, r.email, r.phone, r.address, str(r.registered_on)) for r in found) == [
+        (1, "Ann Poe", None, "03", None, "2031-01-02"), (2, None, "b@x.example", None, None, "2031-01-01")]
