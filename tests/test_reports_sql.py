@@ -45,6 +45,8 @@ REPORTS = {
     "retail_daily_branch_revenue": (retail.daily_branch_revenue_job, None),
     "retail_daily_cumulative_revenue": (retail.daily_cumulative_revenue_job, ["sale_date"]),
     "retail_category_daily_trend": (retail.category_daily_trend_job, ["category", "sale_date"]),
+    "retail_customer_retention": (retail.customer_retention_job, None),
+    "retail_discount_by_product": (retail.discount_by_product_job, None),
     "retail_sales_report_view": (views.sales_report_view_job, None),
     "retail_top_customers_mv": (stored.top_customers_mv_job, ["total_spending", "customer_id"]),
     "food_all_customers": (food.all_customers_job, None),
