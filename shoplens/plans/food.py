@@ -21,8 +21,7 @@ from shoplens.sources.tables import FoodTables
 
 ORDER_COLUMNS = ["order_id", "customer_id", "food_id", "quantity", "order_date", "status", "total_amount"]
 DEFAULT_STATUS = "Delivered"
-# The cutoff of the original worksheet is 2026-07-12; the stored orders start
-# in mid-2029, so the job default splits them instead.
+# Unless the caller names another day.
 DEFAULT_CUTOFF = dt.date(2030, 7, 12)
 
 
@@ -84,9 +83,9 @@ def category_revenue(t: FoodTables) -> DataFrame:
 
 
 def category_revenue_as_written(t: FoodTables) -> DataFrame:
-    """The category report as the original join computes it.
+    """The category report by a join that pairs every order with every menu item.
 
-    That join compares the item's id with itself, so every order pairs with
+    The join compares the item's id with itself, so every order pairs with
     every menu row whose id is not NULL: a category's value is the grand total
     times its number of such menu rows. Computed from those two numbers, never
     from the pairs.

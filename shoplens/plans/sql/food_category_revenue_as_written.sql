@@ -1,4 +1,4 @@
--- The original category report: every order paired with every menu row that has an id,
+-- Category revenue as written: every order paired with every menu row that has an id,
 -- computed as grand total times the number of such menu rows per category.
 WITH grand AS (SELECT SUM(total_amount) AS g, COUNT(*) AS n FROM food_order_feed),
 items AS (SELECT category, COUNT(*) AS k FROM food_menu_feed WHERE food_id IS NOT NULL GROUP BY category)

@@ -75,16 +75,6 @@ class CurrentTotals:
         return self._all().groupBy(*self.keys).agg(latest).select(
             *self.keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
-    def compact(self, into_batch: int) -> None:
-        """Rewrite the current totals as the single batch ``into_batch``.
-
-        Only while no stream writes: the current rows are first checkpointed,
-        then the folder is replaced by that one partition.
-        """
-        snapshot = self.current().checkpoint(eager=True)
-        (snapshot.withColumn(BATCH, F.lit(int(into_batch)).cast("bigint")).write.mode("overwrite")
-         .partitionBy(BATCH).parquet(self.table_path))
-
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process what is there, and stop it."""

@@ -153,8 +153,6 @@ def test_streamed_totals_survive_restarts(spark, odd, tmp_path):
     totals = reports.run_customer_spend(spark, source, root)  # nothing new: nothing changes
     want = sorted(stored.spending_per_customer(sales).collect(), key=repr)
     assert sorted(totals.current().collect(), key=repr) == want
-    totals.compact(10**6)
-    assert sorted(totals.current().collect(), key=repr) == want
 
 
 def _write_files(lines, landing):
