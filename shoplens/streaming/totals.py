@@ -13,8 +13,7 @@ query's checkpoint folder, so a restart resumes after the last committed
 batch.
 
 Each batch writes only the keys it touched, so the cost of a batch follows
-the batch, not the number of keys. ``compact`` folds the history into one
-batch partition when the number of partitions grows.
+the batch, not the number of keys.
 """
 
 from __future__ import annotations
