@@ -1,98 +1,128 @@
 """Removal of passages that repeat across documents, by content-defined chunks of lines.
 
-A text is cut into chunks of lines. A rolling hash over the hashes of two lines
-stands for each gap between lines, and the text is cut where it is lower than at
-both gaps beside it: every third gap or so, never two in a row. Long lines stand
-alone. So a passage is cut alike wherever it stands and whatever is before it.
-Chunks of several lines, and long lines, that occur more than once are compared
-byte by byte, and all but their first occurrence are removed.
+Texts are first wrapped into short lines, at line ends and behind marks and long
+words, so that a passage is seen wherever in a paragraph it stands. A rolling
+hash over the hashes of two lines stands for each gap between lines, and the
+text is cut where it is lower than at both gaps beside it: every third gap or
+so, never two in a row. So a passage is cut alike whatever is before it.
+
+Chunks that an earlier document has count as known. Known chunks in a row form a
+passage, and passages of some length are removed after their bytes have been
+compared. A few words at either end of a passage share a chunk with the text
+around it and stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import read_table, stored
 
-#: Characters from which a line is a passage of its own.
-LONG_LINE = 250
+#: Where a text is wrapped: behind line ends, marks and words of eight and more characters. That white space comes
+#: before is looked at first, which rules out most places soon.
+WRAP = r"(?<=\s)(?:(?<=\n)|(?<=[.,;:!?]\s)|(?<=\S{8}\s))"
+#: Characters of known chunks in a row from which they are a passage.
+PASSAGE_CHARS = 150
 KEYS = ["doc_id", "text_hash"]
+#: Documents without an id come after all others.
+LAST = 2**63 - 1
 
 
 def lines_of(text: Column) -> Column:
-    return F.split(text, "\n", -1)
+    """The short lines of a text, each with its white space, so that joining them gives the text."""
+    return F.split(text, WRAP, -1)
+
+
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is computed once, however often ``result`` looks at it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def chunk_bounds(lines: Column) -> Column:
+    """The first line of each chunk, from the lines' ``hashes`` and ``sizes``."""
+    gaps = F.transform(lines["hashes"], lambda h, i: F.when(i > 0, F.xxhash64(F.get(lines["hashes"], i - 1), h)))
+    long = lambda i: F.coalesce(F.get(lines["sizes"], i) >= PASSAGE_CHARS, F.lit(False))
+    low = lambda g, gap, i: (gap < F.get(g, i - 1)) & (gap < F.get(g, i + 1))
+    return given(gaps, lambda g: F.array_compact(F.transform(
+        g, lambda gap, i: F.when((i == 0) | long(i) | long(i - 1) | low(g, gap, i), i))))
 
 
 def chunks_of(docs: DataFrame) -> DataFrame:
-    """The chunks of every text: first line, number of lines, hash, and whether one counts as a passage."""
-    # The line hashes are written first, as Spark would else split the text again for each line.
-    marked = stored(docs.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"),
-        F.transform(lines_of(F.col("text")), lambda l: F.struct(F.xxhash64(l).alias("hash"), (F.length(l) >= LONG_LINE).alias("long")))
-        .alias("lines")).distinct(), "line_hashes")
-    nothing = F.array(F.struct(F.lit(None).cast("bigint").alias("hash"), F.lit(False).alias("long")))
-    earlier = lambda n: F.slice(F.concat(*[nothing] * n, F.col("lines")), 1, F.size("lines"))
-    around = F.arrays_zip(earlier(2).alias("a"), earlier(1).alias("b"), F.col("lines").alias("c"),
-                          F.concat(F.slice("lines", 2, F.size("lines")), nothing).alias("d"))
-    gap = lambda x, y: F.xxhash64(x["hash"], y["hash"])
-    low = lambda z: (gap(z["b"], z["c"]) < gap(z["a"], z["b"])) & (gap(z["b"], z["c"]) < gap(z["c"], z["d"]))
-    begins = lambda z, i: F.when((i == 0) | z["b"]["long"] | z["c"]["long"] | low(z), i)
-    starts = F.array_compact(F.transform(around, begins))
-    bounded = marked.withColumn("starts", starts)
-    sized = bounded.withColumn("starts", F.arrays_zip(
-        F.col("starts").alias("start"), F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.size("lines"))).alias("end")))
-    own = lambda c: F.slice("lines", c["start"] + 1, c["end"] - c["start"])
-    return stored(sized.select(*KEYS, F.inline(F.transform("starts", lambda c: F.struct(
-        c["start"].alias("start"), (c["end"] - c["start"]).alias("size"), F.xxhash64(own(c)["hash"]).alias("chunk"),
-        ((c["end"] - c["start"] > 1) | F.get("lines", c["start"])["long"]).alias("passage"))))), "line_chunks")
-
-
-def repeated_passages(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The hashes of passages that occur more than once with the same bytes, and their first place."""
-    place = F.struct("doc_id", "text_hash", "start")
-    often = stored(chunks.where("passage").groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-                   .where("n > 1").drop("n"), "line_repeats")
-    found = chunks.where("passage").join(often.select("chunk"), "chunk").groupBy(*KEYS).agg(
-        F.collect_list(F.struct("start", "size", "chunk")).alias("found")).toDF("_id", "_hash", "found")
+    """The chunks of every text: first line, numbers of lines and characters, and hash."""
+    def chunks(lines: Column, starts: Column) -> Column:
+        def chunk(start: Column, i: Column) -> Column:
+            size = F.coalesce(F.get(starts, i + 1), F.size(lines["hashes"])) - start
+            own = lambda name: F.slice(lines[name], start + 1, size)
+            return F.struct(start.alias("start"), size.alias("size"), F.xxhash64(own("hashes")).alias("chunk"),
+                            F.aggregate(own("sizes"), F.lit(0), lambda a, b: a + b).alias("chars"))
+
+        return F.transform(starts, chunk)
+
+    hashed = lambda lines: F.struct(F.transform(lines, lambda l: F.xxhash64(l)).alias("hashes"),
+                                    F.transform(lines, lambda l: F.length(l)).alias("sizes"))
+    found = given(lines_of(F.col("text")), lambda lines: given(
+        hashed(lines), lambda own: given(chunk_bounds(own), lambda starts: chunks(own, starts))))
+    return docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(found))
+
+
+def known_passages(chunks: DataFrame) -> DataFrame:
+    """Chunks that occur more than once; ``gone`` marks those that lie in a passage known from before."""
+    order = F.coalesce("doc_id", F.lit(LAST))
+    often = stored(chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(order).alias("first")).where("n > 1").drop("n"),
+                   "line_repeats")
+    # Rows that are equal in id and text have equal chunks, which are one chunk each.
+    found = chunks.join(often, "chunk").repartition(*KEYS).distinct()
+    in_order = Window.partitionBy(*KEYS, "known").orderBy("start")
+    begins = F.coalesce(F.lag(F.col("start") + F.col("size")).over(in_order) != F.col("start"), F.lit(True)).cast("int")
+    return (found.withColumn("known", order > F.col("first"))
+            .withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order))
+            .withColumn("length", F.sum("chars").over(Window.partitionBy(*KEYS, "known", "run")))
+            .select(*KEYS, "start", "size", "chunk", (F.col("known") & (F.col("length") >= PASSAGE_CHARS)).alias("gone")))
+
+
+def unequal_chunks(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The hashes that stand for chunks with different bytes: hardly ever any."""
+    wanted = found.join(found.where("gone").select("chunk").distinct(), "chunk", "left_semi")
+    places = wanted.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "size", "chunk")).alias("found")).toDF("_id", "_hash", "found")
     texts = docs.select("doc_id", "text").join(
-        found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
-    passages = texts.select(lines_of(F.col("text")).alias("lines"), F.explode("found").alias("f")).select(
-        "f.chunk", F.array_join(F.slice("lines", F.col("f.start") + 1, F.col("f.size")), "\n").alias("passage"))
-    # Equal hashes with different bytes, if they ever occur, remove nothing.
-    same = passages.groupBy("chunk").agg(F.min("passage").alias("least"), F.max("passage").alias("most")).where("least = most")
-    return stored(often.join(same.select("chunk"), "chunk"), "line_passages")
+        places, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    bytes_of = texts.select(lines_of(F.col("text")).alias("lines"), F.explode("found").alias("f")).select(
+        "f.chunk", F.array_join(F.slice("lines", F.col("f.start") + 1, F.col("f.size")), "").alias("own"))
+    return bytes_of.groupBy("chunk").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least != most").select("chunk")
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """All documents, without passages that an earlier document or line already has.
+    """All documents, without passages that an earlier document already has.
 
-    The order is that of ``doc_id``. All columns stay; ``n_chars``, where there
-    is one, counts the new text, and ``removed_lines`` is added. Texts without
-    repeated passages, null and empty ones among them, stay as they are. Rows
-    that are equal in id and text count as one document.
+    The order is that of ``doc_id``, nulls last; documents that share an id take
+    nothing from each other. All columns stay; ``n_chars``, where there is one,
+    counts the new text, and ``removed_chars`` is added. Texts without such
+    passages, null and empty ones among them, stay as they are, also where they
+    repeat themselves.
     """
-    chunks = chunks_of(docs)
-    repeated = repeated_passages(docs, chunks)
-    place = F.struct("doc_id", "text_hash", "start")
-    later = stored(chunks.where("passage").join(repeated, "chunk").where(~place.eqNullSafe(F.col("first"))).select(*KEYS, "start"),
-                   "line_removals")
-    touched = later.groupBy(*KEYS).agg(F.collect_set("start").alias("gone")).toDF("_id", "_hash", "gone")
-    gone = lambda of: of["doc_id"].eqNullSafe(F.col("_id")) & (of["text_hash"] == F.col("_hash"))
-    # For each touched text one flag a line, in order.
-    flags = chunks.join(touched, gone(chunks)).groupBy("_id", "_hash").agg(
-        F.sort_array(F.collect_list(F.struct("start", "size", F.array_contains("gone", F.col("start")).alias("gone")))).alias("parts")
-    ).select("_id", "_hash", F.flatten(F.transform("parts", lambda p: F.array_repeat(p["gone"], p["size"]))).alias("flags"))
+    found = stored(known_passages(stored(chunks_of(docs), "line_chunks")), "line_passages")
+    gone = found.where("gone").join(stored(unequal_chunks(docs, found), "line_unequal"), "chunk", "left_anti")
+    cuts = gone.groupBy(*KEYS).agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("cuts")).toDF("_id", "_hash", "cuts")
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    kept = F.filter(F.arrays_zip(lines_of(F.col("text")).alias("line"), F.col("flags").alias("gone")), lambda z: ~z["gone"])
-    changed = F.col("flags").isNotNull()
-    out = docs.join(flags, same, "left").withColumns({
-        "text": F.when(changed, F.array_join(kept["line"], "\n")).otherwise(F.col("text")),
-        "removed_lines": F.coalesce(F.size(F.filter("flags", lambda f: f)), F.lit(0))})
+
+    def kept(lines: Column) -> Column:
+        """What stands between the cuts, and behind the last one."""
+        end = lambda i: F.when(i < 0, 0).otherwise(F.get("cuts", i)["start"] + F.get("cuts", i)["size"])
+        between = F.transform("cuts", lambda c, i: F.slice(lines, end(i - 1) + 1, c["start"] - end(i - 1)))
+        behind = F.slice(lines, end(F.size("cuts") - 1) + 1, F.size(lines))
+        return F.array_join(F.concat(F.flatten(between), behind), "")
+
+    changed = F.col("cuts").isNotNull()
+    out = docs.join(cuts, same, "left").withColumn(
+        "_kept", F.when(changed, given(lines_of(F.col("text")), kept)).otherwise(F.col("text")))
+    out = out.withColumn("removed_chars", F.when(changed, F.length("text") - F.length("_kept")).otherwise(0)).withColumn("text", F.col("_kept"))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(kind))
-    return out.select(*docs.columns, "removed_lines")
+    return out.select(*docs.columns, "removed_chars")
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
