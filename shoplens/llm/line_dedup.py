@@ -89,8 +89,9 @@ def unequal_chunks(docs: DataFrame, found: DataFrame) -> DataFrame:
     places = wanted.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "size", "chunk")).alias("found")).toDF("_id", "_hash", "found")
     texts = docs.select("doc_id", "text").join(
         places, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
-    bytes_of = texts.select(lines_of(F.col("text")).alias("lines"), F.explode("found").alias("f")).select(
-        "f.chunk", F.array_join(F.slice("lines", F.col("f.start") + 1, F.col("f.size")), "").alias("own"))
+    own = lambda lines, f: F.array_join(F.slice(lines, f["start"] + 1, f["size"]), "")
+    bytes_of = texts.select(F.inline(given(lines_of(F.col("text")), lambda lines: F.transform(
+        "found", lambda f: F.struct(f["chunk"].alias("chunk"), own(lines, f).alias("own"))))))
     return bytes_of.groupBy("chunk").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least != most").select("chunk")
 
 
