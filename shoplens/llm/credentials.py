@@ -2,13 +2,13 @@
 
 Strict patterns find assignments of passwords and tokens, access key ids and
 long hexadecimal keys; these spans always stay. Much else looks like a part of a
-credential: random-looking words, account names, hosts. Such a part is reported
+credential: long words with letters and digits, account names, hosts. Such a part is reported
 only where its counterpart stands within the same scope, a stretch of text
 around it:
 
-- a random-looking word beside an access key id, or beside a weak identifier
+- a long mixed word beside an access key id, or beside a weak identifier
   and an endpoint (a host or URL);
-- an identifier beside a strict secret, or beside a random-looking word and an
+- an identifier beside a strict secret, or beside a long mixed word and an
   endpoint.
 
 Parts are joined by intervals: one window over the parts of a document, ordered
@@ -35,8 +35,9 @@ ASSIGNMENT = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_KEY = re.compile(r"[0-9a-f]{32,}")
 
-#: Words of 16 and more characters with a digit inside, judged further by `looks_random`.
-LONG_WORD = re.compile(r"[A-Za-z+/_=-]*[0-9][A-Za-z0-9+/_=-]{8,}")
+#: Words long enough for a generated key; those with letters and digits are weak parts.
+LONG_WORD = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 NAMED_ACCOUNT = re.compile(r"(?:user(?:name)?|login|account|client_?id)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9@._-]{3,})",
                            re.IGNORECASE | re.ASCII)
 HOST = re.compile(r"[a-z][a-z0-9+]*://[^\s\"'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])")
@@ -56,15 +57,9 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def looks_random(word: str) -> bool:
-    """Letters and digits in turn, with few characters twice, as in generated keys."""
-    turns = sum(a.isdigit() != b.isdigit() for a, b in zip(word, word[1:]))
-    return len(word) >= 16 and turns >= 4 and any(c.isalpha() for c in word) and len(set(word)) >= 10
-
-
 def weak_parts(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Possible parts of credentials that no known span overlaps."""
-    found = [(m.start(), SECRET, m.end()) for m in LONG_WORD.finditer(text) if looks_random(m[0])]
+    found = [(m.start(), SECRET, m.end()) for m in LONG_WORD.finditer(text) if DIGIT.search(m[0]) and LETTER.search(m[0])]
     if "=" in text or ":" in text:
         found += [(m.start(1), IDENTIFIER, m.end(1)) for m in NAMED_ACCOUNT.finditer(text)]
     found += [(m.start(), ENDPOINT, m.end()) for m in HOST.finditer(text)]
