@@ -11,9 +11,10 @@ around it:
 - an identifier beside a strict secret, or beside a long mixed word and an
   endpoint.
 
-Parts are joined by intervals: one window over the parts of a document, ordered
-by place, tells for each part what lies within its scope. No pairs are made, so
-a text full of parts costs no more than its length.
+Parts are joined by intervals: running over the parts of a document in both
+directions, the furthest end and the nearest start of each kind tell what lies
+within a part's scope, however long the parts are. No pairs are made, so a text
+full of parts costs little more than its length.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import map_texts, read_table, stored
@@ -42,7 +43,7 @@ NAMED_ACCOUNT = re.compile(r"(?:user(?:name)?|login|account|client_?id)[\"']?\x2
                            re.IGNORECASE | re.ASCII)
 HOST = re.compile(r"[a-z][a-z0-9+]*://[^\s\"'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])")
 
-#: Characters on either side of a part within which its counterparts count.
+#: Characters between a part and its counterpart at most, on either side.
 SCOPE = 200
 
 
@@ -83,8 +84,18 @@ def scan(docs: DataFrame) -> DataFrame:
 def linked_parts(scanned: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak parts whose counterparts stand within their scope, one a row."""
     parts = scanned.where(F.size("weak") > 0).select("doc_id", "text_hash", F.inline(F.array_union("base", "weak")))
-    around = Window.partitionBy("doc_id", "text_hash").orderBy("start").rangeBetween(-scope, scope)
-    near = lambda *kinds: F.max(F.col("kind").isin(*kinds)).over(around)
+    text = Window.partitionBy("doc_id", "text_hash")
+    # Both frames grow row by row; one that shrinks would be computed anew for each row.
+    up_to, down_to = (text.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                      for order in (F.asc("start"), F.desc("start")))
+
+    def near(*kinds: int) -> Column:
+        """Whether a part of these kinds ends or starts within the scope, or overlaps."""
+        own = F.col("kind").isin(*kinds)
+        before = F.max(F.when(own, F.col("end"))).over(up_to) >= F.col("start") - scope
+        behind = F.min(F.when(own, F.col("start"))).over(down_to) <= F.col("end") + scope
+        return F.coalesce(before, F.lit(False)) | F.coalesce(behind, F.lit(False))
+
     judged = parts.withColumns({"key_id": near(ACCESS), "strict_secret": near(ASSIGN, HEX), "secret": near(SECRET),
                                 "identifier": near(IDENTIFIER), "endpoint": near(ENDPOINT)})
     return judged.where(
