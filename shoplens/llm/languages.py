@@ -26,8 +26,10 @@ SYMBOLS = 64
 #: Texts of a language that its prototype is made from at most, give or take the unevenness of a hash.
 TEXTS_PER_LANGUAGE = 2000
 UNKNOWN = "und"
-#: A text whose cosine with every prototype is lower has no language that was learned.
-LEAST_SCORE = 0.05
+#: Share of pieces of labelled texts that may score less than is asked of a text in a language that was learned.
+LOST_SHARE = 0.001
+#: Scores from which the least score for a length is set, at least.
+FEWEST_SCORES = 50
 
 
 @cache
@@ -48,14 +50,22 @@ def letter_vectors() -> tuple[np.ndarray, np.ndarray]:
     return pairs.reshape(-1, DIMENSIONS), letters
 
 
-def profile(text: str | None) -> np.ndarray | None:
-    """The sum of the vectors of a text's letter triples; None if it has no letters."""
+def triples_of(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+    """A text's different letter triples and how often each occurs; None if it has no letters."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype="<u4")
     found = np.concatenate(([0], symbols()[codes], [0]))
     found = found[np.concatenate(([True], (found[1:] > 0) | (found[:-1] > 0)))]
     if not found.any():
         return None
-    triples, counts = np.unique((found[:-2] * SYMBOLS + found[1:-1]) * SYMBOLS + found[2:], return_counts=True)
+    return np.unique((found[:-2] * SYMBOLS + found[1:-1]) * SYMBOLS + found[2:], return_counts=True)
+
+
+def profile(text: str | None) -> np.ndarray | None:
+    """The sum of the vectors of a text's letter triples; None if it has no letters."""
+    found = triples_of(text)
+    if found is None:
+        return None
+    triples, counts = found
     pairs, letters = letter_vectors()
     return counts.astype(np.float32) @ (pairs[triples // SYMBOLS] * letters[triples % SYMBOLS])
 
@@ -91,11 +101,12 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def identify(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
+def identify(docs: DataFrame, known: dict[str, np.ndarray], with_length: bool = False) -> DataFrame:
     """``doc_id, lang_pred, score`` of every document, from its whole text alone.
 
     The score is the cosine with the language's prototype, 0 at least. Texts
     that are null or have no letters get the language ``und`` and the score 0.
+    ``with_length`` adds ``length``, the text's :func:`length_class`.
     """
     names = list(known)
     matrix = np.array(list(known.values())).reshape(len(names), DIMENSIONS)
@@ -111,9 +122,52 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
                 cosines = matrix @ own / (np.linalg.norm(own) or 1)
                 found.append(names[int(cosines.argmax())])
                 scores.append(min(1.0, max(0.0, float(cosines.max()))))
-        return {"doc_id": batch.column("doc_id"), "lang_pred": found, "score": scores}
+        out = {"doc_id": batch.column("doc_id"), "lang_pred": found, "score": scores}
+        return out | {"length": [length_class(t) for t in batch.column("text").to_pylist()]} if with_length else out
+
+    schema = "doc_id bigint, lang_pred string, score double"
+    return map_texts(docs.select("doc_id", "text"), columns, schema + ", length int" * with_length)
+
+
+def length_class(text: str | None) -> int:
+    """A text's length in half powers of two, as far as it tells the language; -1 without letters.
 
-    return map_texts(docs.select("doc_id", "text"), columns, "doc_id bigint, lang_pred string, score double")
+    Counted are letter triples, repeated ones less: a word said a hundred times
+    tells no more than said once.
+    """
+    found = triples_of(text)
+    if found is None:
+        return -1
+    counts = found[1].astype(np.float64)
+    return int(2 * np.log2(counts.sum() ** 2 / (counts ** 2).sum()) + 1e-9)
+
+
+def least_scores(docs: DataFrame, known: dict[str, np.ndarray], most: int = TEXTS_PER_LANGUAGE) -> dict[int, float]:
+    """For each length class the score that nearly all texts in a known language reach.
+
+    It is taken from held-out documents with a known language, about ``most`` at
+    most, and from their beginnings of 4, 8, 16 and more characters, so that
+    short texts are measured by short ones.
+    """
+    labelled = docs.where(held_out(F.col("doc_id")) & F.col("lang").isin(*known) & F.col("text").isNotNull()).select("doc_id", "text")
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, labelled.count()))) < most)
+    sizes = F.filter(F.transform(F.sequence(F.lit(2), F.lit(30)), lambda i: F.pow(F.lit(2), i).cast("int")),
+                     lambda n: n < 2 * F.length("text"))
+    pieces = chosen.select("doc_id", F.explode(sizes).alias("size"), "text").select("doc_id", F.expr("left(text, size)").alias("text"))
+    scores = identify(pieces, known, with_length=True).where("length >= 0")
+    found = scores.groupBy("length").agg(F.percentile("score", F.lit(LOST_SHARE)).alias("least"), F.count("*").alias("scores")).collect()
+    return {r.length: r.least for r in sorted(found) if r.scores >= FEWEST_SCORES}
+
+
+def in_known_language(docs: DataFrame, known: dict[str, np.ndarray], least: dict[int, float]) -> DataFrame:
+    """The ``doc_id`` of each document with letters whose score is that of a known language at its length.
+
+    Lengths without a least score have that of the next shorter one, or else 0.
+    """
+    wanted = F.lit(0.0)
+    for length, score in sorted(least.items()):
+        wanted = F.when(F.col("length") >= length, F.lit(score)).otherwise(wanted)
+    return identify(docs, known, with_length=True).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= wanted)).select("doc_id")
 
 
 def learned_languages(docs: DataFrame) -> dict[str, np.ndarray]:
