@@ -82,6 +82,15 @@ def visits(queries: DataFrame, pivots: np.ndarray, rings: np.ndarray, first: boo
     return queries.mapInArrow(run, "query_id bigint, query array<bigint>, ring int")
 
 
+def different(vec_ids: np.ndarray, vectors: pa.Array) -> np.ndarray:
+    """The places of the rows by id, with each repeated row once."""
+    order = np.argsort(vec_ids, kind="stable")
+    if (np.diff(vec_ids[order]) != 0).all():
+        return order
+    whole = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vec_ids), -1)
+    return np.unique(np.column_stack((vec_ids, whole)), axis=0, return_index=True)[1]
+
+
 def best_in_rings(visited: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
     """The k best vectors of each block for each query that visits its ring."""
     share = F.ceil(F.count("*").over(Window.partitionBy("ring")) / QUERIES)
@@ -93,12 +102,13 @@ def best_in_rings(visited: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
             for query_ids, queries, vec_ids, vectors in zip(*(batch.column(c) for c in (
                     "query_ids", "queries", "vec_ids", "vectors"))):
                 query_ids, vec_ids = (np.array(x.values) for x in (query_ids, vec_ids))
-                order = np.argsort(vec_ids)  # so that a stable sort puts smaller ids first among ties
+                order = different(vec_ids, vectors.values)  # by id, so that a stable sort puts smaller ids first among ties
                 a, b = matrix(queries.values), matrix(vectors.values)[order]
                 if max(np.abs(a).max(), np.abs(b).max()) ** 2 * a.shape[1] >= 2**53:  # beyond exact floats
                     a, b = a.astype(np.int64), b.astype(np.int64)
                 scores = a @ b.T
-                top = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
+                scores[query_ids[:, None] == vec_ids[order]] = NO_SCORE
+                top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                 rows = np.repeat(np.arange(len(query_ids)), top.shape[1])
                 found = vec_ids[order][top.ravel()]
                 kept = found != query_ids[rows]
@@ -115,6 +125,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables hold ``vec_id`` and ``vector``, whole numbers, all equally long.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; among equal
     scores smaller ids come first. With fewer than k other vectors all are returned.
+    Repeated rows count once, as queries and as results; of different vectors with
+    one id the smallest is the query, and none is among its results.
     """
     ship_package(vectors.sparkSession)
     chosen = vectors.select("vector").orderBy(F.xxhash64("vec_id")).limit(8 * PIVOTS).distinct().limit(PIVOTS).collect()
@@ -138,7 +150,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         .select("ring", "vec_ids", "vectors"), "vectors_blocks")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    asked = queries.select(F.col("vec_id").alias("query_id"), "vector")
+    asked = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
     early = stored(best_in_rings(visits(asked, pivots, rings, first=True), blocks, k)
                    .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "vectors_early")
     least = early.where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))

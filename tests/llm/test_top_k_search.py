@@ -34,6 +34,17 @@ def test_equals_all_pairs_with_odd_vectors_and_ties(spark, monkeypatch):
     assert {tuple(r) for r in found} == all_pairs(vectors, [i for i in vectors if i % 50 == 0], 5)
 
 
+def test_repeated_rows_count_once(spark):
+    draw = random.Random(8)
+    vectors = {i: [draw.randrange(-50, 50) for _ in range(4)] for i in range(60)}
+    vectors[0] = [90, 90, 90, 90]  # its own best match, so that its copies would come first
+    rows = [(i, v) for i, v in vectors.items() for _ in range(9 if i % 20 == 0 else 1 + i % 3)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = [tuple(r) for r in top_k(frame, frame.where("vec_id % 20 = 0"), 5).collect()]
+    assert len(found) == 15
+    assert set(found) == all_pairs(vectors, [0, 20, 40], 5)
+
+
 def test_fewer_vectors_than_asked_for_and_none(spark):
     schema = "vec_id long, vector array<long>"
     few = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, [3, 4])], schema)
