@@ -59,7 +59,8 @@ class Shard:
             if text is None or size + len(text) > HASHED_BYTES and held:
                 joined = b".".join(held).translate(LOWER)
                 words, starts, ends, own = words_in(joined, KINDS)
-                parts.append((words, starts + self.offsets[-1], ends + self.offsets[-1], own + pieces))
+                parts.append((words, *((x + before).astype(np.int32) for x, before in (
+                    (starts, self.offsets[-1]), (ends, self.offsets[-1]), (own, pieces)))))
                 pieces += len(joined) + 1
                 self.texts.append(joined)
                 self.offsets.append(self.offsets[-1] + len(joined))
