@@ -33,6 +33,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores before it as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        free.append(name)
+    return free
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Spark's Python workers import this package, wherever they run: once for each context."""
     context = spark.sparkContext

@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import map_texts, read_table, stored
-from shoplens.llm.spans import SPANS, base_columns, overlapping, with_added
+from shoplens.llm.batches import map_texts, read_table, ship_package, stored, unused
+from shoplens.llm.spans import SPANS, base_columns, outside, with_added
 
 KINDS = ("assign", "access", "hex", "secret", "identifier", "endpoint")
 ASSIGN, ACCESS, HEX, SECRET, IDENTIFIER, ENDPOINT = range(6)
@@ -59,12 +59,16 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def weak_parts(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Possible parts of credentials that no known span overlaps."""
-    found = [(m.start(), SECRET, m.end()) for m in LONG_WORD.finditer(text) if DIGIT.search(m[0]) and LETTER.search(m[0])]
-    if "=" in text or ":" in text:
-        found += [(m.start(1), IDENTIFIER, m.end(1)) for m in NAMED_ACCOUNT.finditer(text)]
-    found += [(m.start(), ENDPOINT, m.end()) for m in HOST.finditer(text)]
-    return [s for s in found if not overlapping(s[0], s[2], known)]
+    """Possible parts of credentials that no known span overlaps.
+
+    No part overlaps another, so that none can be its own counterpart: what lies
+    in a URL belongs to the endpoint, and a named account is no secret.
+    """
+    endpoints = [(m.start(), ENDPOINT, m.end()) for m in HOST.finditer(text)]
+    named = NAMED_ACCOUNT.finditer(text) if "=" in text or ":" in text else ()
+    accounts = outside([(m.start(1), IDENTIFIER, m.end(1)) for m in named], endpoints)
+    words = [(m.start(), SECRET, m.end()) for m in LONG_WORD.finditer(text) if DIGIT.search(m[0]) and LETTER.search(m[0])]
+    return outside([*endpoints, *accounts, *outside(words, sorted(endpoints + accounts))], known)
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
 def linked_parts(scanned: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak parts whose counterparts stand within their scope, one a row."""
-    parts = scanned.where(F.size("weak") > 0).select("doc_id", "text_hash", F.inline(F.array_union("base", "weak")))
+    parts = scanned.where(F.size("weak") > 0).select("doc_id", "text_hash", F.inline(F.concat("base", "weak")))
     text = Window.partitionBy("doc_id", "text_hash")
     # Both frames grow row by row; one that shrinks would be computed anew for each row.
     up_to, down_to = (text.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -121,26 +125,40 @@ def secrets_in(docs: DataFrame) -> DataFrame:
     return secret_spans(docs).select("doc_id", *base_columns(KINDS, 3))
 
 
+def masked(text: str, spans: list[dict], mark: str) -> str:
+    """The text with ``mark`` for each stretch that spans (in order) cover; spans that only touch are two stretches."""
+    parts, end = [], 0
+    for s in spans:
+        if s["start"] >= end:
+            parts += [text[end:s["start"]], mark]
+        end = max(end, s["end"])
+    return "".join([*parts, text[end:]])
+
+
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with each stretch of secret text replaced by ``mark``.
 
-    All columns and rows stay; ``n_chars``, where there is one, counts the new text.
+    All columns and rows stay, whatever the columns are called; ``n_chars``,
+    where there is one, counts the new text.
     """
+    ship_package(docs.sparkSession)
+    own_id, own_hash, own_spans = unused(docs, "id", "hash", "spans")
     spans = secret_spans(docs).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.array_sort("spans").alias("_spans")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    cut = F.aggregate(
-        "_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        lambda done, s: F.struct(
-            F.when(s["start"] < done["end"], done["text"]).otherwise(F.concat(
-                done["text"], F.substring("text", done["end"] + 1, s["start"] - done["end"]), F.lit(mark))).alias("text"),
-            F.greatest(done["end"], s["end"]).alias("end")),
-        lambda done: F.concat(done["text"], F.substring("text", done["end"] + 1, F.length("text"))))
-    clean = docs.join(spans, same, "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut))
+        F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash), F.array_sort("spans").alias(own_spans)).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(own_hash))
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([None if s is None else masked(t, s, mark) for t, s in zip(texts.to_pylist(), found.to_pylist())], pa.string())
+
+    changed = F.col(own_spans).isNotNull()
+    # Only texts with secrets are handed to Python.
+    out = docs.join(spans, same, "left").withColumn(
+        "text", F.coalesce(clean(F.when(changed, F.col("text")), F.col(own_spans)), F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
-    return clean.select(*docs.columns)
+        out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(kind))
+    return out.select(*docs.columns)
 
 
 def secrets_job(spark: SparkSession, folder: str) -> DataFrame:

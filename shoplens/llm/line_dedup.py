@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import read_table, stored
+from shoplens.llm.batches import read_table, stored, unused
 
 #: Where a text is wrapped: behind line ends, marks and words of eight and more characters. That white space comes
 #: before is looked at first, which rules out most places soon.
@@ -95,35 +95,38 @@ def unequal_chunks(docs: DataFrame, found: DataFrame) -> DataFrame:
     return bytes_of.groupBy("chunk").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least != most").select("chunk")
 
 
-def without_repeated_passages(docs: DataFrame) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, removed: str = "removed_chars") -> DataFrame:
     """All documents, without passages that an earlier document already has.
 
     The order is that of ``doc_id``, nulls last; documents that share an id take
-    nothing from each other. All columns stay; ``n_chars``, where there is one,
-    counts the new text, and ``removed_chars`` is added. Texts without such
-    passages, null and empty ones among them, stay as they are, also where they
-    repeat themselves.
+    nothing from each other. All columns stay, whatever they are called;
+    ``n_chars``, where there is one, counts the new text, and ``removed``, the
+    number of characters taken away, is added or replaces a column of that name.
+    Texts without such passages, null and empty ones among them, stay as they
+    are, also where they repeat themselves.
     """
-    found = stored(known_passages(stored(chunks_of(docs), "line_chunks")), "line_passages")
-    gone = found.where("gone").join(stored(unequal_chunks(docs, found), "line_unequal"), "chunk", "left_anti")
-    cuts = gone.groupBy(*KEYS).agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("cuts")).toDF("_id", "_hash", "cuts")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    texts = docs.select("doc_id", "text")
+    found = stored(known_passages(stored(chunks_of(texts), "line_chunks")), "line_passages")
+    gone = found.where("gone").join(stored(unequal_chunks(texts, found), "line_unequal"), "chunk", "left_anti")
+    own_id, own_hash, own_cuts, own_text = unused(docs, "id", "hash", "cuts", "kept")
+    cuts = gone.groupBy(*KEYS).agg(F.sort_array(F.collect_list(F.struct("start", "size")))).toDF(own_id, own_hash, own_cuts)
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(own_hash))
 
     def kept(lines: Column) -> Column:
         """What stands between the cuts, and behind the last one."""
-        end = lambda i: F.when(i < 0, 0).otherwise(F.get("cuts", i)["start"] + F.get("cuts", i)["size"])
-        between = F.transform("cuts", lambda c, i: F.slice(lines, end(i - 1) + 1, c["start"] - end(i - 1)))
-        behind = F.slice(lines, end(F.size("cuts") - 1) + 1, F.size(lines))
+        end = lambda i: F.when(i < 0, 0).otherwise(F.get(own_cuts, i)["start"] + F.get(own_cuts, i)["size"])
+        between = F.transform(own_cuts, lambda c, i: F.slice(lines, end(i - 1) + 1, c["start"] - end(i - 1)))
+        behind = F.slice(lines, end(F.size(own_cuts) - 1) + 1, F.size(lines))
         return F.array_join(F.concat(F.flatten(between), behind), "")
 
-    changed = F.col("cuts").isNotNull()
+    changed = F.col(own_cuts).isNotNull()
     out = docs.join(cuts, same, "left").withColumn(
-        "_kept", F.when(changed, given(lines_of(F.col("text")), kept)).otherwise(F.col("text")))
-    out = out.withColumn("removed_chars", F.when(changed, F.length("text") - F.length("_kept")).otherwise(0)).withColumn("text", F.col("_kept"))
+        own_text, F.when(changed, given(lines_of(F.col("text")), kept)).otherwise(F.col("text")))
+    out = out.withColumn(removed, F.when(changed, F.length("text") - F.length(own_text)).otherwise(0)).withColumn("text", F.col(own_text))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(kind))
-    return out.select(*docs.columns, "removed_chars")
+    return out.select(*[c for c in docs.columns if c != removed], removed)
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

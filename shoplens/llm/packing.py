@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -31,6 +32,8 @@ from shoplens.llm.batches import map_texts, read_table, stored
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits texts into words before it merges bytes.
 WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: White space in such runs is encoded apart from the text around it: the pattern would look back over all of it.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 SPECIAL = "<|endoftext|>"
 END_MARK = 0
 CAPACITY = 2048
@@ -48,6 +51,20 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text.
+
+    The last character of a run of white space goes with the word behind it, if
+    there is one, and the others are a word; so a long run can be encoded alone.
+    """
+    parts, done = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        parts.append(text[done:blank.start()])
+        done = blank.end() - (blank.end() < len(text) and not text.startswith(SPECIAL, blank.end()))
+        parts.append(text[blank.start():done])
+    return np.concatenate([encoding(path).encode_to_numpy(p, allowed_special="all") for p in [*parts, text[done:]]])
+
+
 def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document: ``doc_id, piece, start, length, ids_crc32``.
 
@@ -57,7 +74,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFr
     def columns(batch: pa.RecordBatch) -> dict:
         out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32")}
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            ids = np.append(encoding(path).encode_to_numpy(text or "", allowed_special="all"), END_MARK).astype("<u4")
+            ids = np.append(token_ids(text or "", path), END_MARK).astype("<u4")
             first = (len(ids) - 1) % capacity + 1
             for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                 start = max(0, end - capacity) if piece else 0

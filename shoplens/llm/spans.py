@@ -6,7 +6,9 @@ orders spans by start and then by kind as listed.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,12 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
-def overlapping(start: int, end: int, spans: Sequence[tuple[int, int, int]]) -> bool:
-    return any(start < e and s < end for s, _, e in spans)
+def outside(found: Sequence[tuple[int, int, int]], taken: Sequence[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that overlap none of ``taken``."""
+    taken = sorted(taken)
+    starts = [s for s, _, _ in taken]
+    furthest = [0, *accumulate((e for _, _, e in taken), max)]
+    return [s for s in found if furthest[bisect_left(starts, s[2])] <= s[0]]
 
 
 def as_text(spans: Column, kinds: Sequence[str]) -> Column:
@@ -30,7 +36,7 @@ def count_of(spans: Column, kind: int) -> Column:
 
 
 def with_added(scanned: DataFrame, added: DataFrame) -> DataFrame:
-    """Append to each row's ``base`` spans those of ``added``, as ``spans``.
+    """Append to each row's ``base`` spans those of ``added``, all different ones, as ``spans``.
 
     ``added`` has one span a row, beside ``doc_id`` and ``text_hash``. Rows that
     share both hold the same text, so repeated rows all get the same spans.
@@ -39,7 +45,7 @@ def with_added(scanned: DataFrame, added: DataFrame) -> DataFrame:
     grouped = added.groupBy(*keys).agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     other = grouped.toDF("other_id", "other_hash", "added")
     same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("text_hash") == F.col("other_hash"))
-    spans = F.array_union("base", F.coalesce("added", F.array().cast(SPANS)))
+    spans = F.concat("base", F.coalesce("added", F.array().cast(SPANS)))
     return scanned.join(other, same, "left").withColumn("spans", spans).drop("other_id", "other_hash", "added")
 
 

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from shoplens.llm.batches import map_texts, read_table
 
@@ -70,6 +71,10 @@ class PairIndexEncoder:
         self.sorted_keys = keys[self.rank_order]
         self.splits = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+        recent, self.lower, no_letters = recent_letters(path)
+        self.recent = re.compile(f"[{recent}]") if recent else None
+        letters = rf"[\p{{L}}--[{no_letters}]]" if no_letters else r"\p{L}"
+        self.words_with_recent = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|{letters}+|\p{{N}}|(?:(?!{letters})[^\s\p{{N}}])+", regex.V1)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair, -1 where the pair never merges."""
@@ -132,8 +137,15 @@ class PairIndexEncoder:
         """The normalized words and the special tokens of a text, in order."""
         parts = self.splits.split(text) if self.splits and "<" in text else [text]
         if len(parts) == 1:
+            return self.plain_words(text)
+        return [w for p in parts for w in ([p] if p in self.special else self.plain_words(p))]
+
+    def plain_words(self, text: str) -> list[str]:
+        """The normalized words of a text without special tokens."""
+        # Letters that Python doesn't know yet are all beyond Latin and Greek ones; looking for them takes longer.
+        if text.isascii() or max(text) < "\u0530" or not self.recent or not self.recent.search(text):
             return self.words.findall(normalized(text))
-        return [w for p in parts for w in ([p] if p in self.special else self.words.findall(normalized(p)))]
+        return self.words_with_recent.findall(normalized(text).translate(self.lower))
 
     def encode(self, texts: list[str]) -> list[tuple[str, str]]:
         """For each text its ids in decimal and its tokens, each joined by single spaces."""
@@ -147,6 +159,19 @@ class PairIndexEncoder:
         return [(" ".join(map(numbers.__getitem__, ws)), " ".join(map(tokens.__getitem__, ws))) for ws in words]
 
 
+def recent_letters(path: str) -> tuple[str, dict[int, str], str]:
+    """Letters that Python's own tables don't have yet, and what the tokenizers library makes of them.
+
+    Each new release of Unicode adds letters. Returned are all of them, the lower
+    case of those that have one, and those that the library doesn't take for letters.
+    """
+    letters = regex.findall(r"\p{L}", "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000)))))
+    unknown = [c for c in letters if unicodedata.category(c) == "Cn"]
+    lower = Tokenizer.from_file(path).normalizer.normalize_str
+    others = pre_tokenizers.Split(Regex(r"\p{L}"), "removed").pre_tokenize_str("".join(unknown))
+    return "".join(unknown), {ord(c): lower(c) for c in unknown if lower(c) != c}, "".join(part for part, _ in others)
+
+
 def normalized(text: str) -> str:
     """NFC in lower case, letter by letter: a capital sigma doesn't depend on its place."""
     if text.isascii():

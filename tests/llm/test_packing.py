@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shoplens.llm.packing import RANKS_FILE, best_fit, evolve, fitness, pack, pack_documents
+from shoplens.llm.packing import RANKS_FILE, best_fit, evolve, fitness, pack, pack_documents, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,15 @@ def check_sequences(rows, capacity):
     return len(held)
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \n", "\u3000"])
+def test_very_long_blank_runs(folder, blank):
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = [blank * 60_001, f"{blank * 60_000}7 x{blank * 60_001}", f"é{blank * 60_000}\t.", f"{blank * 60_001}<|endoftext|> a"]
+    for text in texts + [f"a{blank * 2_000_000}b"] * (blank == " "):
+        same = token_ids(text, os.path.join(folder, RANKS_FILE)).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert same, (len(text), text[-20:])
+
+
 def test_pieces_hold_the_ids_of_the_library(spark, folder):
     draw = random.Random(2)
     # Made up for the test.

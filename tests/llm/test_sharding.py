@@ -29,6 +29,19 @@ def test_shards_are_near_equal_gapless_and_keep_copies_together(spark):
     assert all(len(p) == 1 for text, p in places.items() if not text.startswith(b"hot"))
 
 
+def test_copies_stay_together_if_a_shard_holds_them(spark):
+    draw = random.Random(3)
+    # A third of a shard in long copies, and a third of all rows with one short text.
+    texts = ["copy " * 70] * 100 + ["."] * 1000 + ["".join(draw.choices("abcdef ", k=400)) for _ in range(1900)]
+    rows = shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4), 8).collect()
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r.shard].append(r.slot)
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert all(len({r.shard for r in rows if texts[r.doc_id] == t}) == 1 for t in texts[:200:100])
+    assert len({r.shard for r in rows if texts[r.doc_id] == "."}) == 1
+
+
 def test_repeated_rows_few_rows_and_none(spark):
     schema = "doc_id long, text string"
     rows = shard(spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], schema), 4).collect()

@@ -40,6 +40,13 @@ def test_equals_the_library_on_odd_and_random_texts(path):
     assert encoder(path).encode(texts) == [expected(library, t) for t in texts]
 
 
+def test_equals_the_library_on_every_character(path):
+    library = Tokenizer.from_file(path)
+    texts = ["a" + "b1 Cd".join(map(chr, range(start, start + 64))) for start in range(0, 0x110000, 64) if not 0xD800 <= start < 0xE000]
+    encoded = library.encode_batch(texts, add_special_tokens=False)
+    assert [ids for ids, _ in encoder(path).encode(texts)] == [" ".join(map(str, e.ids)) for e in encoded]
+
+
 def test_digests_of_rows_with_nulls_and_repeats(spark, path):
     library = Tokenizer.from_file(path)
     texts = [None, "", "The same text", "The same text", "other " * 2000]
