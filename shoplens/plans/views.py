@@ -79,9 +79,9 @@ def read_customer_sales_report_sorted(spark: SparkSession, name: str = CUSTOMER_
 def view_figures(spark: SparkSession, when: str) -> DataFrame:
     """Row count and exact amount of both catalog views, as ``rows_<when>`` and ``amount_<when>``."""
     amounts = {SALES_REPORT: "total_amount", CUSTOMER_SALES_REPORT: "total_amount_spent"}
-    return reduce(DataFrame.union, [spark.table(name).select(
-        F.lit(name).alias("view_name"), amount).groupBy("view_name").agg(
+    return reduce(DataFrame.union, [spark.table(name).agg(
         F.count(F.lit(1)).alias(f"rows_{when}"), F.sum(amount).cast("decimal(22,2)").alias(f"amount_{when}"))
+        .select(F.lit(name).alias("view_name"), f"rows_{when}", f"amount_{when}")
         for name, amount in amounts.items()])
 
 

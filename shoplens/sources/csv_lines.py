@@ -16,7 +16,7 @@ Rules:
 * an empty (or empty-quoted) field is NULL; nothing is trimmed;
 * a line with the wrong number of fields is bad (``field_count``); otherwise
   a field that does not fit its declared type is bad (``bad_value``), and so is
-  text with a replacement character, which stands for undecodable bytes.
+  a line with bytes that are no UTF-8. Reports show these as replacement characters.
 """
 
 from __future__ import annotations
@@ -48,6 +48,11 @@ def without_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def shown(line: str) -> Column:
+    """A line as text that can be stored and read: bytes that are no UTF-8 become replacement characters."""
+    return F.make_valid_utf8(line).alias(line)
+
+
 def with_path_parts(lines: DataFrame) -> DataFrame:
     """Add ``area``, ``day``, ``batch`` and ``kind`` from ``area/DAY/BATCH/kind.csv``."""
     parts = F.split(F.col("file_name"), "/")
@@ -81,7 +86,7 @@ def split_fields(text: Column, quoted: bool = True) -> Column:
 def field_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """``(value, fits)`` of one text field for a declared type; NULL text fits any type."""
     if isinstance(dtype, T.StringType):
-        return text, text.isNull() | ~text.contains("\ufffd")
+        return text, F.lit(True)
     if isinstance(dtype, T.LongType):
         pattern = INTEGER_TEXT
     elif isinstance(dtype, T.DecimalType):
@@ -96,8 +101,8 @@ def field_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, text.isNull() | value.isNotNull()
 
 
-def typed_fields(fields: Column, ddl: str) -> tuple[list[Column], Column]:
-    """Typed columns of a kind and the bad-line reason (NULL when the line loads)."""
+def typed_fields(fields: Column, ddl: str, line: Column) -> tuple[list[Column], Column]:
+    """Typed columns of a kind and the bad-line reason (NULL when the line loads), from a line and its fields."""
     struct = schemas.struct_of(ddl)
     n = len(struct.fields)
     values, fits = [], []
@@ -109,7 +114,7 @@ def typed_fields(fields: Column, ddl: str) -> tuple[list[Column], Column]:
     for ok in fits[1:]:
         all_fit = all_fit & ok
     reason = (F.when(F.size(fields) != n, F.lit(FIELD_COUNT))
-              .when(~all_fit, F.lit(BAD_VALUE)))
+              .when(~all_fit | ~F.is_valid_utf8(line), F.lit(BAD_VALUE)))
     typed = [F.when(reason.isNull(), v).alias(name) for name, v in values]
     return typed, reason
 
@@ -124,9 +129,9 @@ def parse_kind(lines: DataFrame, area: str, kind: str, quoted: bool = True) -> D
     ddl = schemas.FILE_KINDS[(area, kind)]
     rows = data_lines(with_path_parts(lines).where((F.col("area") == area) & (F.col("kind") == kind)))
     rows = rows.withColumn("_fields", split_fields(F.col("text"), quoted))
-    typed, reason = typed_fields(F.col("_fields"), ddl)
-    return rows.select("file_name", "line_no", "line", "day", *typed, reason.alias("reason"),
-                       F.when(reason.isNotNull(), F.col("text")).alias("bad_line"))
+    typed, reason = typed_fields(F.col("_fields"), ddl, F.col("line"))
+    return rows.select("file_name", "line_no", shown("line"), "day", *typed, reason.alias("reason"),
+                       F.when(reason.isNotNull(), F.make_valid_utf8("text")).alias("bad_line"))
 
 
 def bad_line_reasons(lines: DataFrame) -> DataFrame:
@@ -139,10 +144,10 @@ def bad_line_reasons(lines: DataFrame) -> DataFrame:
     rows = rows.withColumn("_fields", split_fields(F.col("text"), True))
     reason = None
     for (area, kind), ddl in schemas.FILE_KINDS.items():
-        _, kind_reason = typed_fields(F.col("_fields"), ddl)
+        _, kind_reason = typed_fields(F.col("_fields"), ddl, F.col("line"))
         cond = (F.col("area") == area) & (F.col("kind") == kind)
         reason = F.when(cond, kind_reason) if reason is None else reason.when(cond, kind_reason)
-    return rows.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return rows.select("file_name", "line_no", shown("line"), reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def positional_fields(lines: DataFrame, area: str, kind: str, width: int) -> DataFrame:
@@ -170,7 +175,7 @@ def classify_lines(lines: DataFrame, quoted: bool = True) -> DataFrame:
     rows = parts.withColumns({"is_data": is_data, "_fields": split_fields(text, quoted)})
     reason = None
     for (area, kind), ddl in schemas.FILE_KINDS.items():
-        _, kind_reason = typed_fields(F.col("_fields"), ddl)
+        _, kind_reason = typed_fields(F.col("_fields"), ddl, F.col("line"))
         cond = (F.col("area") == area) & (F.col("kind") == kind)
         reason = F.when(cond, kind_reason) if reason is None else reason.when(cond, kind_reason)
     return rows.withColumn("reason", F.when(F.col("is_data"), reason)).select(
@@ -180,7 +185,7 @@ def classify_lines(lines: DataFrame, quoted: bool = True) -> DataFrame:
 def typed_rows(classified: DataFrame, area: str, kind: str) -> DataFrame:
     """Typed columns of the data lines of one file kind that load, with ``file_name`` and ``day``."""
     ddl = schemas.FILE_KINDS[(area, kind)]
-    typed, _ = typed_fields(F.col("_fields"), ddl)
+    typed, _ = typed_fields(F.col("_fields"), ddl, F.col("line"))
     rows = classified.where((F.col("area") == area) & (F.col("kind") == kind)
                             & F.col("is_data") & F.col("reason").isNull())
     return rows.select("file_name", "line_no", "day", *typed)

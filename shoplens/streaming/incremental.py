@@ -9,9 +9,9 @@ and a file is never read twice.
 Each micro-batch goes through the same load as the daily batch job: parse
 every line against its kind's schema, reject a whole file on any bad line
 (recorded in the quarantine and the load log, and not retried), append the
-accepted rows, and rebuild the current dimensions. The batch's rows are
-written under ``load_slice = batch-<id>`` with dynamic partition overwrite,
-so a replayed batch replaces its own rows instead of adding them twice.
+accepted rows, and rebuild the current dimensions. Rows are stored by file, so
+a replayed batch replaces its own rows instead of adding them twice. The stream
+itself carries only paths; files are read in splits, whatever their size.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans.loading import load_area, rebuild_dimensions
 from shoplens.plans.warehouse import Warehouse
-from shoplens.sources.landing import lines_of_files
+from shoplens.sources.landing import lines_from_folder
 from shoplens.streaming.totals import run_to_end
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -38,8 +38,8 @@ class RetailFileLoader:
         self.checkpoint = checkpoint or f"{wh.root}/incremental_checkpoint"
 
     def _load_batch(self, files: DataFrame, batch_id: int) -> None:
-        lines = lines_of_files(files, self.landing)
-        load_area(self.wh, lines, "retail", slice_name=f"batch-{batch_id:08d}")
+        paths = [r.path for r in files.collect()]  # MAX_FILES_PER_TRIGGER at most
+        load_area(self.wh, lines_from_folder(self.wh.spark, self.landing, paths), "retail")
         rebuild_dimensions(self.wh, "latest")
 
     def run(self, available_now: bool = True):
@@ -47,7 +47,7 @@ class RetailFileLoader:
         files = (self.wh.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                  .option("pathGlobFilter", "*.csv")
                  .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-                 .load(f"{self.landing}/retail/*/*"))
+                 .load(f"{self.landing}/retail/*/*").select("path"))
         writer = (files.writeStream.foreachBatch(self._load_batch)
                   .option("checkpointLocation", self.checkpoint))
         if available_now:

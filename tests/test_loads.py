@@ -198,11 +198,13 @@ def totals(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def sales_lines(spark, files):
+SALES_HEADER = "sale_id,customer_id,product_id,branch_id,quantity,sale_date,total_amount"
+
+
+def sales_lines(spark, files, batch="batch-000"):
     """Made-up sales files: day -> data lines."""
-    header = "sale_id,customer_id,product_id,branch_id,quantity,sale_date,total_amount"
-    rows = [(f"retail/{day}/batch-000/sales.csv", n, line)
-            for day, lines in files.items() for n, line in enumerate([header, *lines], 1)]
+    rows = [(f"retail/{day}/{batch}/sales.csv", n, line)
+            for day, lines in files.items() for n, line in enumerate([SALES_HEADER, *lines], 1)]
     return spark.createDataFrame(rows, schemas.LANDED_LINES)
 
 
@@ -223,14 +225,82 @@ def test_changed_and_late_days_equal_a_rebuild(spark, odd):
     assert deliver("2031-02-01", [sale(1, 50), sale(3, 1)]) == (3, 0)
     assert deliver("2031-02-02", [sale(4, 100)]) == (4, 0)
 
-    first = sales_lines(spark, {"2031-02-01": [sale(1, 50), "bad"], "2031-02-03": [sale(2, 20)]})
     corrected = sales_lines(spark, {"2031-02-01": [sale(1, 60)]})
     for _ in range(2):
-        stored.redeliver(wh, first, corrected, store)
+        stored.redeliver(wh, corrected, store)
         assert totals(wh.loaded("sales").select("sale_id", F.col("total_amount").cast("int"))) == [(1, 60), (2, 20), (4, 100)]
         assert totals(store.read()) == totals(stored.spending_per_customer(wh.table("sales")))
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_corrections_of_one_day_come_one_at_a_time(spark, odd, order):
+    sale = lambda i, amount: f"{i},7,1,1,1,2031-02-01,{amount}"
+    wh = Warehouse.create(spark, odd)
+    store = stored.build(spark, read_table(spark, odd, "shop_transactions"), wh.root)
+    one = lambda batch, *lines: sales_lines(spark, {"2031-02-01": lines}, batch)
+    loading.load_area(wh, one("a", sale(1, 10)).union(one("b", sale(2, 20), "bad")), "retail")
+    loading.load_area(wh, sales_lines(spark, {"2031-02-02": [sale(3, 5)]}), "retail")
+    stored.refresh(store, stored.loaded_sales_of(wh), 20310201, 20310202)
+    for which in order:
+        stored.redeliver(wh, (one("a", sale(1, 11)), one("b", sale(2, 22)))[which], store)
+        assert totals(store.read()) == totals(stored.spending_per_customer(wh.table("sales")))
+    assert totals(wh.loaded("sales").select("sale_id", F.col("total_amount").cast("int"))) == [(1, 11), (2, 22), (3, 5)]
+    assert wh.loaded("retail_quarantine").count() == 0
+
+
+def test_large_files_are_read_in_splits_with_their_line_numbers(spark, tmp_path):
+    from shoplens.sources.landing import lines_from_folder
+
+    texts = {"retail/2031-01-01/b 1+x/sales.csv": "".join(f"line {i}{'é' * (i % 50)}\r\n" for i in range(1, 4001)) + "end",
+             "retail/2031-01-01/b2/sales.csv": "\n\na\n", "food/2031-01-01/b/orders.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = lines_from_folder(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path), recursiveFileLookup=True).rdd.getNumPartitions() > 8
+        found = sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == sorted((name, i, line) for name, text in texts.items()
+                           for i, line in enumerate(text.removesuffix("\n").split("\n"), 1) if text)
+
+
+def test_a_folder_is_loaded_once_and_changed_files_again(spark, odd, tmp_path):
+    from shoplens.plans.folder_loads import load_folder
+
+    wh = Warehouse.create(spark, odd, root=str(tmp_path / "wh"))
+    landing = tmp_path / "landing"
+
+    def write(name, *lines):
+        path = landing / f"{name}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"".join(line if isinstance(line, bytes) else f"{line}\n".encode() for line in ("header", *lines)))
+
+    def load():
+        return {r.file_name.removesuffix(".csv"): (r.action, r.loaded_rows, r.loaded_amount and int(r.loaded_amount))
+                for r in load_folder(wh, str(landing)).collect()}
+
+    sales, orders, menu = "retail/2031-01-01/a/sales", "food/2031-01-01/a/orders", "food/2031-01-01/a/fooditems"
+    write(sales, "1,7,1,1,1,2031-02-01,10", "1,7,1,1,1,2031-02-01,10")
+    write(orders, "1,1,1,1,2031-01-01 00:00:00,\ufffd,5")
+    # A byte that is no UTF-8, made up for the test.
+    write(menu, b"1,caf\xe9,x,1,Mains,1\n")
+    assert load() == {sales: ("loaded", 2, 20), orders: ("loaded", 1, 5), menu: ("rejected", 0, None)}
+    assert wh.loaded("food_quarantine").first().line == "1,caf\ufffd,x,1,Mains,1"
+    assert wh.loaded("food_orders").first().status == "\ufffd"
+    assert {v[0] for v in load().values()} == {"skipped"}
+    os.utime(landing / f"{sales}.csv", (1, 1))
+    write(orders, "1,1,1,1,2031-01-01 00:00:00,Pending,6", "2,1,1,1,,,")
+    write(menu, "1,café,x,1,Mains,1")
+    write("retail/2031-01-02/a/sales", "2,7,1,1,1,2031-02-01,")
+    assert load() == {sales: ("skipped", 0, None), orders: ("loaded", 2, 6), menu: ("loaded", 1, None),
+                      "retail/2031-01-02/a/sales": ("loaded", 1, None)}
+    assert wh.loaded("food_quarantine").count() == 0 and wh.loaded("food_orders").count() == 2 and wh.loaded("sales").count() == 3
+
+
 def test_catalog_views_show_later_loads(spark, odd):
     from shoplens.plans import food, retail, suites, views
 
