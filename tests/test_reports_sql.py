@@ -14,7 +14,7 @@ import math
 import duckdb
 import pytest
 
-from shoplens.plans import estimates, food, reference_sql, retail, stored, views
+from shoplens.plans import estimates, food, insights, reference_sql, retail, stored, views
 from shoplens.schemas import TABLES
 
 # report name -> (job, names of the sort-key columns, or None when unordered)
@@ -47,6 +47,10 @@ REPORTS = {
     "retail_category_daily_trend": (retail.category_daily_trend_job, ["category", "sale_date"]),
     "retail_customer_retention": (retail.customer_retention_job, None),
     "retail_discount_by_product": (retail.discount_by_product_job, None),
+    "retail_revenue_revisions": (insights.revenue_revisions_job, None),
+    "retail_sales_cube": (insights.sales_cube_job, None),
+    "retail_customer_scores": (insights.customer_scores_job, None),
+    "retail_products_bought_together": (insights.products_bought_together_job, None),
     "retail_sales_report_view": (views.sales_report_view_job, None),
     "retail_top_customers_mv": (stored.top_customers_mv_job, ["total_spending", "customer_id"]),
     "food_all_customers": (food.all_customers_job, None),
