@@ -127,4 +127,5 @@ def test_long_quoted_fields_and_inner_returns(spark):
     assert (found[2].name, found[2].description, found[2].reason) == (long, '"' * 5_000, None)
     assert (found[4].food_id, found[4].availability) == (2, "1")
     assert found[5].availability == "1\r"
-    assert [found[n].reason for n in (3, 6)] == ["bad_value", "bad_value"]
+    assert found[3].reason == "bad_value"
+    assert (found[6].name, found[6].reason) == ("a\ufffd", None)  # a character like any other
