@@ -20,6 +20,8 @@ from shoplens.operators import (best_per_group, competition_rank, current_rows,
 from shoplens.schemas import SALES_COLUMNS
 from shoplens.sources.tables import RetailTables
 
+TOTALS_BY_ID = f"id BIGINT, quantity BIGINT, total_amount {RETAIL_TOTAL}, totalled_by STRING"
+
 # --- current dimensions -----------------------------------------------------
 
 
@@ -86,7 +88,7 @@ def total_revenue(t: RetailTables) -> DataFrame:
 
 def customer_totals(t: RetailTables, sales: DataFrame | None = None, total: str = "total_spending",
                     columns=("customer_name", "membership")) -> DataFrame:
-    sales = t.sales if sales is None else sales
+    sales = t.sales_by("customer_id") if sales is None else sales
     return totals_through_dimension(sales, "customer_id", current_customers(t), "customer_id",
                                     _revenue(total), list(columns))
 
@@ -103,7 +105,7 @@ def customer_sales_latest(t: RetailTables) -> DataFrame:
 
 
 def branch_totals(t: RetailTables, total: str = "total_revenue", columns=("branch_name", "city")) -> DataFrame:
-    return totals_through_dimension(t.sales, "branch_id", current_branches(t), "branch_id",
+    return totals_through_dimension(t.sales_by("branch_id"), "branch_id", current_branches(t), "branch_id",
                                     _revenue(total), list(columns))
 
 
@@ -117,7 +119,7 @@ def product_totals(t: RetailTables) -> DataFrame:
         "total_quantity_sold": F.sum("quantity").cast("bigint"),
         "total_revenue": exact_sum("total_amount", RETAIL_TOTAL),
     }
-    return totals_through_dimension(t.sales, "product_id", current_products(t), "product_id",
+    return totals_through_dimension(t.sales_by("product_id"), "product_id", current_products(t), "product_id",
                                     measures, ["product_name", "category"])
 
 
@@ -250,6 +252,19 @@ def customer_id_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id").agg(exact_sum("total_amount", RETAIL_TOTAL).alias("total_spending"))
 
 
+def totals_by_id(sales: DataFrame) -> DataFrame:
+    """Units and revenue for each customer, product and branch id, from one reading of the sales.
+
+    See :class:`RetailTables` for the columns. A NULL id is a group of its own.
+    """
+    keys = ["customer_id", "product_id", "branch_id"]
+    which = F.coalesce(*(F.when(F.grouping(key) == 0, F.lit(key)) for key in keys))
+    return sales.groupingSets([[key] for key in keys], *keys).agg(
+        which.alias("totalled_by"), F.sum("quantity").alias("quantity"),
+        exact_sum("total_amount", RETAIL_TOTAL).alias("total_amount")).select(
+        "totalled_by", F.coalesce(*keys).alias("id"), "quantity", "total_amount")
+
+
 def sales_dedup(t: RetailTables) -> DataFrame:
     return latest_sales(t)
 

@@ -38,12 +38,24 @@ def relation(folder: str, name: str) -> str:
 
 @dataclass
 class RetailTables:
-    """The four retail tables: three dimension feeds and the sales fact."""
+    """The four retail tables: three dimension feeds and the sales fact.
+
+    ``totals`` may hold stored sums of the same sales for each id, in the columns
+    ``totalled_by, id, quantity, total_amount``; reports that sum by id then read
+    these instead of the sales.
+    """
 
     customers: DataFrame
     products: DataFrame
     branches: DataFrame
     sales: DataFrame
+    totals: DataFrame | None = None
+
+    def sales_by(self, key: str) -> DataFrame:
+        """Rows whose sums of quantity and amount by ``key`` are those of the sales."""
+        if self.totals is None:
+            return self.sales
+        return self.totals.where(F.col("totalled_by") == key).select(F.col("id").alias(key), "quantity", "total_amount")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RetailTables":

@@ -10,7 +10,8 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from shoplens.plans import estimates, food, retail, views
+from shoplens.plans import estimates, food, retail, suites, views
+from shoplens.sources.tables import RetailTables
 
 
 def plan_text(df) -> str:
@@ -50,3 +51,15 @@ def test_cutoff_filter_and_pruning_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThan(order_date," in text
     total = plan_text(retail.total_revenue_job(spark, sf001))
     assert "ReadSchema: struct<total_amount:decimal(12,2)>" in total
+
+
+def test_reports_of_sums_equal_those_from_sales_and_do_not_read_them(spark, odd, tmp_path):
+    tables = RetailTables.load(spark, odd)
+    retail.totals_by_id(tables.sales).write.partitionBy("totalled_by").parquet(str(tmp_path / "totals"))
+    totals = spark.read.schema(retail.TOTALS_BY_ID).parquet(str(tmp_path / "totals"))
+    shared = RetailTables(tables.customers, tables.products, tables.branches, tables.sales, totals)
+    for name in suites.RETAIL_REPORTS.keys() - suites.ROW_PER_SALE:
+        report = suites.RETAIL_REPORTS[name]
+        assert "shop_transactions" not in plan_text(report(shared)), name
+        assert report(shared).schema == report(tables).schema, name
+        assert sorted(map(repr, report(shared).collect())) == sorted(map(repr, report(tables).collect())), name
