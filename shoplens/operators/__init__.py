@@ -5,10 +5,11 @@ from shoplens.operators.aggregates import salted_join, totals_through_dimension
 from shoplens.operators.approx import approx_distinct_per_group, approx_percentiles
 from shoplens.operators.dimensions import current_rows, one_row_per_id
 from shoplens.operators.ranking import best_per_group, competition_rank, top_k
+from shoplens.operators.skew import join_dimensions
 from shoplens.operators.windows import running_total, running_total_small, with_overall_average
 
 __all__ = [
-    "salted_join", "totals_through_dimension",
+    "join_dimensions", "salted_join", "totals_through_dimension",
     "approx_distinct_per_group", "approx_percentiles",
     "current_rows", "one_row_per_id",
     "best_per_group", "competition_rank", "top_k",

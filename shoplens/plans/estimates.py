@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approx_distinct_per_group, approx_percentiles, salted_join
+from shoplens.operators import approx_distinct_per_group, approx_percentiles, join_dimensions
 from shoplens.plans.retail import current_products
 from shoplens.sources.tables import RetailTables
 
@@ -30,7 +30,7 @@ def distinct_customers_per_branch(t: RetailTables) -> DataFrame:
 def sale_amount_quantiles(t: RetailTables) -> DataFrame:
     """Per current product category: approximate median and p90 sale amount, exact count."""
     categories = current_products(t).select("product_id", "category")
-    sales = salted_join(t.sales.select("product_id", "total_amount"), categories, "product_id")
+    sales = join_dimensions(t.sales.select("sale_id", "product_id", "total_amount"), {"product_id": categories}, spread="sale_id")
     out = approx_percentiles(sales, "category", "total_amount", [0.5, 0.9],
                              ["median_amount", "p90_amount"], "n_amounts")
     return out.select("category", F.col("median_amount").cast("decimal(12,2)"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import full_name
 from shoplens.functions.money import FOOD_TOTAL, exact_sum
-from shoplens.operators import one_row_per_id, salted_join, top_k, totals_through_dimension
+from shoplens.operators import join_dimensions, one_row_per_id, top_k, totals_through_dimension
 from shoplens.sources.tables import FoodTables
 
 ORDER_COLUMNS = ["order_id", "customer_id", "food_id", "quantity", "order_date", "status", "total_amount"]
@@ -125,7 +125,7 @@ def orders_after(t: FoodTables, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     It is cast from text, which no time zone can shift.
     """
     recent = t.orders.where(F.col("order_date") > F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
-    joined = salted_join(recent, named_customers(t), "customer_id")
+    joined = join_dimensions(recent, {"customer_id": named_customers(t)}, spread="order_id")
     return joined.select("order_id", "customer_name", "order_date", "status", "total_amount").orderBy(
         F.asc("order_date"))
 

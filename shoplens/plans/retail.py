@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoplens.functions.money import RETAIL_TOTAL, exact_sum
-from shoplens.operators import (best_per_group, competition_rank, current_rows, running_total, salted_join,
+from shoplens.operators import (best_per_group, competition_rank, current_rows, join_dimensions, running_total,
                                 running_total_small, top_k, totals_through_dimension, with_overall_average)
 from shoplens.schemas import SALES_COLUMNS
 from shoplens.sources.tables import RetailTables
@@ -241,7 +241,7 @@ def sales_report_rows(t: RetailTables) -> DataFrame:
     products = current_products(t)
     branches = current_branches(t).withColumnRenamed("city", "branch_city")
     s = t.sales.select(*SALES_COLUMNS)
-    joined = salted_join(s, customers, "customer_id").join(products, "product_id").join(branches, "branch_id")
+    joined = join_dimensions(s, {"customer_id": customers, "product_id": products, "branch_id": branches}, spread="sale_id")
     return joined.select("sale_id", "sale_date", "customer_id", "customer_name", "membership",
                          "product_id", "product_name", "category", "price",
                          "branch_id", "branch_name", "branch_city", "quantity", "total_amount")
