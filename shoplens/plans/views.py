@@ -6,7 +6,8 @@ included. Catalog views outlive the session that defines them; temporary ones
 serve a single session.
 
 Sales are joined to customers under a salt, a number from 0 to 15 drawn from the
-sale: one account with a tenth of all sales then spreads over many tasks.
+sale: one account with a tenth of all sales then spreads over many tasks. Customers are
+merged, not broadcast: a stored table can be small while its rows are not.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ WITH customers AS (
 ), branches AS (
   SELECT branch_id, max(struct(feed_date, branch_name, city)) AS b FROM {branches} GROUP BY branch_id
 )
-SELECT sale_id, sale_date, s.customer_id, c.customer_name, c.membership,
+SELECT /*+ MERGE(c) */ sale_id, sale_date, s.customer_id, c.customer_name, c.membership,
        s.product_id, p.product_name, p.category, p.price,
        s.branch_id, b.branch_name, b.city AS branch_city, quantity, total_amount
 FROM (SELECT *, pmod(xxhash64(sale_id), 16) AS salt FROM {sales}) s
@@ -51,7 +52,7 @@ WITH customers AS (
 ), spent AS (
   SELECT customer_id, sum(total_amount) AS total FROM {orders} GROUP BY customer_id
 )
-SELECT s.customer_id, c.first_name || ' ' || c.last_name AS customer_name,
+SELECT /*+ MERGE(c) */ s.customer_id, c.first_name || ' ' || c.last_name AS customer_name,
        CAST(total AS DECIMAL(20,2)) AS total_amount_spent
 FROM spent s JOIN customers c ON s.customer_id = c.customer_id
 """

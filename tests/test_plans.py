@@ -10,7 +10,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from shoplens.plans import estimates, food, retail, suites, views
+from shoplens.plans import estimates, food, insights, retail, suites, views
 from shoplens.sources.tables import RetailTables
 
 
@@ -63,3 +63,9 @@ def test_reports_of_sums_equal_those_from_sales_and_do_not_read_them(spark, odd,
         assert "shop_transactions" not in plan_text(report(shared)), name
         assert report(shared).schema == report(tables).schema, name
         assert sorted(map(repr, report(shared).collect())) == sorted(map(repr, report(tables).collect())), name
+
+
+@pytest.mark.parametrize("job, amount", [(views.sales_report_view_job, "total_amount"), (views.customer_sales_view_job, "total_amount_spent")])
+def test_views_do_not_broadcast_customers(spark, sf001, job, amount):
+    joins = [line for line in job(spark, sf001).agg({amount: "sum"})._jdf.queryExecution().toString().split("\n") if "Join [customer_id" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
