@@ -5,9 +5,11 @@ folders of the tables, so each read sees what is stored by then, later loads
 included. Catalog views outlive the session that defines them; temporary ones
 serve a single session.
 
-Sales are joined to customers under a salt, a number from 0 to 15 drawn from the
-sale: one account with a tenth of all sales then spreads over many tasks. Customers are
-merged, not broadcast: a stored table can be small while its rows are not.
+One account may hold a tenth of all sales. Customers are therefore counted in 4096
+groups by a hash of their id, and where a group has more than a hundredth of all
+sales, its sales are dealt over 16 parts and its customers repeated for each. All
+others join as they are. Customers are merged, not broadcast: a stored table can be
+small while its rows are not.
 """
 
 from __future__ import annotations
@@ -35,12 +37,23 @@ WITH customers AS (
   SELECT product_id, max(struct(feed_date, product_name, category, price)) AS p FROM {products} GROUP BY product_id
 ), branches AS (
   SELECT branch_id, max(struct(feed_date, branch_name, city)) AS b FROM {branches} GROUP BY branch_id
+), counted AS (
+  SELECT pmod(xxhash64(customer_id), 4096) AS own, count(*) AS sales FROM {sales} WHERE customer_id IS NOT NULL GROUP BY 1
+), crowded AS (
+  SELECT transform(filter(counts, g -> 100 * g.sales > total), g -> g.own) AS groups
+  FROM (SELECT collect_list(struct(own, sales)) AS counts, sum(sales) AS total FROM counted)
 )
 SELECT /*+ MERGE(c) */ sale_id, sale_date, s.customer_id, c.customer_name, c.membership,
        s.product_id, p.product_name, p.category, p.price,
        s.branch_id, b.branch_name, b.city AS branch_city, quantity, total_amount
-FROM (SELECT *, pmod(xxhash64(sale_id), 16) AS salt FROM {sales}) s
-JOIN (SELECT *, explode(sequence(0L, 15L)) AS salt FROM customers) c ON s.customer_id = c.customer_id AND s.salt = c.salt
+FROM (
+  SELECT *, if(array_contains((SELECT groups FROM crowded), pmod(xxhash64(customer_id), 4096)), pmod(xxhash64(sale_id), 16), 0L) AS part
+  FROM {sales}
+) s JOIN (
+  SELECT customer_id, c, explode(parts) AS part FROM (
+    SELECT *, if(array_contains((SELECT groups FROM crowded), pmod(xxhash64(customer_id), 4096)), sequence(0L, 15L), array(0L)) AS parts
+    FROM customers)
+) c ON s.customer_id = c.customer_id AND s.part = c.part
 JOIN products p ON s.product_id = p.product_id
 JOIN branches b ON s.branch_id = b.branch_id
 """

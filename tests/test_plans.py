@@ -69,3 +69,17 @@ def test_reports_of_sums_equal_those_from_sales_and_do_not_read_them(spark, odd,
 def test_views_do_not_broadcast_customers(spark, sf001, job, amount):
     joins = [line for line in job(spark, sf001).agg({amount: "sum"})._jdf.queryExecution().toString().split("\n") if "Join [customer_id" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_the_sales_view_repeats_only_customers_with_many_sales(spark, tmp_path):
+    # One customer has half of all sales.
+    tables = {"shop_transactions": "id AS sale_id, if(id % 2 = 0, 7, id) AS customer_id, id % 3 AS product_id, 1 AS branch_id, 1 AS quantity, "
+                                   "date'2031-01-01' AS sale_date, id AS total_amount, date'2031-01-01' AS feed_date",
+              "shop_customer_feed": "id AS customer_id, 'a' AS customer_name, 'b' AS city, 'c' AS membership, date'2031-01-01' AS feed_date",
+              "shop_product_feed": "id AS product_id, 'a' AS product_name, 'b' AS category, 1 AS price, date'2031-01-01' AS feed_date",
+              "shop_branch_feed": "id AS branch_id, 'a' AS branch_name, 'b' AS city, date'2031-01-01' AS feed_date"}
+    for name, columns in tables.items():
+        spark.sql(f"SELECT {columns} FROM range(1000)").write.parquet(f"{tmp_path}/{name}.parquet")
+    view = views.sales_report_view_job(spark, str(tmp_path))
+    assert sorted(r.sale_id for r in view.collect()) == list(range(1000))
+    assert "explode([0,1,2" not in plan_text(view)
