@@ -61,16 +61,31 @@ def sales_cube(t: RetailTables) -> DataFrame:
     """Revenue, units, rows and customers for every combination of month, branch city, category and membership.
 
     ``grouped_by`` names the columns of a subtotal, which tells it from a group
-    without a value. Sales are first totalled by customer, which keeps the count
-    of different customers exact in every subtotal.
+    without a value. Different customers are counted without repeating rows for
+    each subtotal: of a customer's rows with the same values in some columns one
+    is marked, and marks add up like revenue does. A customer has one membership,
+    so it needs no marks of its own.
     """
     rows = sales_report_rows(t).withColumn("sale_month", month_of("sale_date"))
-    per_customer = rows.groupBy(*CUBE, "customer_id").agg(
-        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("sale_rows"))
+    per_customer = rows.groupBy("customer_id", *CUBE).agg(
+        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("sale_rows")).repartition("customer_id")
+    # The subtotals by bits like those of grouping_id: 1 for a column that is left out. Rows are sorted once for each turn of the columns.
+    marks = {}
+    for first in range(3):
+        turned = [CUBE[(first + i) % 3] for i in range(3)]
+        for size in range(4):
+            left_out = sum(1 << (2 - i) for i in range(3) if CUBE[i] not in turned[:size])
+            if left_out not in marks:
+                marks[left_out] = F.row_number().over(Window.partitionBy("customer_id", *turned[:size]).orderBy(*turned[size:], "membership")) == 1
+    marked = per_customer.select("*", *(mark.alias(f"first_{bits}") for bits, mark in marks.items()))
+    cells = marked.groupBy(*CUBE).agg(
+        *(F.sum(c).alias(c) for c in ("revenue", "units", "sale_rows")), *(F.count_if(f"first_{bits}").alias(f"customers_{bits}") for bits in marks))
     names = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE))
-    return per_customer.cube(*CUBE).agg(
+    customers = F.array(*(F.sum(f"customers_{bits}") for bits in sorted(marks)))
+    return cells.cube(*CUBE).agg(
         names.alias("grouped_by"), exact_sum("revenue", RETAIL_TOTAL).alias("revenue"), F.sum("units").cast("bigint").alias("units"),
-        F.sum("sale_rows").cast("bigint").alias("sale_rows"), F.count_distinct("customer_id").alias("customers")).select(
+        F.sum("sale_rows").cast("bigint").alias("sale_rows"),
+        F.element_at(customers, (F.shiftright(F.grouping_id(), 1) + 1).cast("int")).alias("customers")).select(
         "grouped_by", *CUBE, "revenue", "units", "sale_rows", "customers")
 
 

@@ -83,3 +83,9 @@ def test_the_sales_view_repeats_only_customers_with_many_sales(spark, tmp_path):
     view = views.sales_report_view_job(spark, str(tmp_path))
     assert sorted(r.sale_id for r in view.collect()) == list(range(1000))
     assert "explode([0,1,2" not in plan_text(view)
+
+
+def test_subtotals_are_made_from_cells_not_from_customers(spark, sf001):
+    text = plan_text(insights.sales_cube(RetailTables.load(spark, sf001)))
+    nodes = [n for n in text.split("\n\n") if n.lstrip().startswith("(") and ") Expand" in n.splitlines()[0]]
+    assert nodes and not any("customer_id" in n for n in nodes)
