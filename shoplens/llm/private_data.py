@@ -9,10 +9,10 @@ run of digit groups that is short enough is proposed. Gradient-boosted trees
 judge each proposal by its format and its surroundings; of accepted spans that
 overlap the likeliest stays.
 
-The trees are trained here. No labels are needed: strict spans of a bounded
-sample of texts are rewritten in place in looser formats (right answers) or as
-dates, measures and reference numbers (wrong ones). On texts that weren't
-trained on, the lowest threshold is set that keeps the wanted precision.
+The trees are trained here. No labels are needed: the strict spans of all texts
+are rewritten in place in looser formats (right answers) or as dates, measures
+and reference numbers (wrong ones). Two thirds of the texts train the trees; on
+the others the lowest threshold is set that keeps the wanted precision.
 """
 
 from __future__ import annotations
@@ -53,8 +53,6 @@ SPELLED_AT = re.compile(r" ?(?:\(at\)|\[at\]|@)(?= )|(?<! )(?:\(at\)|\[at\])| (?
 SPELLED_DOMAIN = re.compile(r" ?[A-Za-z0-9-]+(?:(?:\.| ?\(dot\) ?| ?\[dot\] ?| dot )[A-Za-z0-9-]+)+")
 CUES = re.compile(r"(?:tel|phone|call|fax|mobile|mail|contact|card|visa|account|number)\W*$", re.I)
 
-#: Texts that the trees are trained on at most, give or take the unevenness of a hash.
-TRAINING_TEXTS = 2000
 PRECISION = 0.98
 
 
@@ -192,12 +190,15 @@ def rewritten(kind: int, own: str, draw: random.Random) -> tuple[list[tuple[int,
 
 
 def training_rows(docs: DataFrame) -> DataFrame:
-    """Features and labels of proposals in texts whose strict spans were rewritten."""
+    """Features and labels of proposals in texts whose strict spans were rewritten; texts without such spans have none."""
     def columns(batch: pa.RecordBatch) -> dict:
         rows: dict[str, list] = {k: [] for k in ("features", "label", "start", "kind", "end", "fold", "doc_id", "text_hash")}
         for text in batch.column("text").to_pylist():
+            known = strict_spans(text or "")
+            if not known:
+                continue
             draw, parts, right, end, length = random.Random(len(text)), [], set(), 0, 0
-            for start, kind, stop in strict_spans(text):
+            for start, kind, stop in known:
                 if start < end:
                     continue
                 there, new = rewritten(kind, text[start:stop], draw)
@@ -219,16 +220,13 @@ def training_rows(docs: DataFrame) -> DataFrame:
 
 def judge(docs: DataFrame, scanned: DataFrame) -> DataFrame | None:
     """The proposed spans that the trees accept; None if there is nothing to learn from."""
-    telling = scanned.where(F.size("base") > 0)
-    texts = max(1, telling.count())
-    ids = telling.where(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(texts)) < TRAINING_TEXTS).select("doc_id").distinct()
-    # The sample has about TRAINING_TEXTS ids at most, so no text needs to move to be chosen.
-    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(ids), "doc_id", "left_semi")
-    rows = stored(training_rows(sample).repartition(4), "private_data_training").withColumn("vector", array_to_vector("features"))
-    learned = rows.where("fold > 0")
+    rows = stored(training_rows(docs), "private_data_training").withColumn("vector", array_to_vector("features"))
+    # Proposals that look the same count together: the trees are those of all rows, from far fewer.
+    learned = rows.where("fold > 0").groupBy("features", "label").agg(F.count("*").cast("double").alias("weight"))
     if learned.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(featuresCol="vector", maxIter=12, maxDepth=4, seed=1).fit(learned)
+    model = GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=12, maxDepth=4, seed=1).fit(
+        learned.withColumn("vector", array_to_vector("features")))
     likely = vector_to_array("probability")[1].alias("p")
     # What overlaps a likelier span isn't returned, so it doesn't count here either.
     span = ["doc_id", "text_hash", "start", "kind", "end"]

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+from shoplens.llm import private_data as module
 from shoplens.llm.private_data import CARD, IP, KINDS, PHONE, passes_check_digit, private_data, proposals, strict_spans, without_overlaps
 
 PLAIN = {
@@ -103,3 +104,12 @@ def test_very_long_texts_full_of_numbers_take_time_in_proportion():
     text = "a.b@example.com 10.0.0.7 +1 212 555 0142 call 212-555-0143 mail me at site dot example " * 20000
     known = strict_spans(text)
     assert len(known) == 3 * 20000 and len(proposals(text, known)) >= 20000
+
+
+def test_the_trees_learn_from_all_texts(spark, monkeypatch):
+    # All addresses are made up for the test.
+    docs = spark.createDataFrame([(i, f"write to a{i}@example.com now") for i in range(3000)] + [(9000, "none"), (9001, None)], "doc_id long, text string")
+    seen, rows_of = [], module.training_rows
+    monkeypatch.setattr(module, "training_rows", lambda given: seen.append(given.where("text like '%@%'").count()) or rows_of(given))
+    assert private_data(docs).count() == 3002
+    assert seen == [3000]
