@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import map_texts, read_table
@@ -23,13 +23,13 @@ from shoplens.llm.batches import map_texts, read_table
 DIMENSIONS = 512
 #: Kinds of letters with a vector of their own; 0 stands for all that is no letter.
 SYMBOLS = 64
-#: Texts of a language that its prototype is made from at most, give or take the unevenness of a hash.
-TEXTS_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 #: Share of pieces of labelled texts that may score less than is asked of a text in a language that was learned.
 LOST_SHARE = 0.001
 #: Scores from which the least score for a length is set, at least.
 FEWEST_SCORES = 50
+#: Steps from 0 to 1 in which scores are counted.
+SCORE_STEPS = 10000
 
 
 @cache
@@ -70,16 +70,8 @@ def profile(text: str | None) -> np.ndarray | None:
     return counts.astype(np.float32) @ (pairs[triples // SYMBOLS] * letters[triples % SYMBOLS])
 
 
-def prototypes(labelled: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:
-    """The prototype of each language of ``labelled`` (``doc_id``, ``text``, ``lang``, none null).
-
-    A language with more than ``most`` texts is learned from about so many,
-    chosen by a hash of their ids.
-    """
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
-    chosen = labelled.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("doc_id"), F.col("texts")) < most).select("lang", "text")
-
+def prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
+    """The prototype of each language of ``labelled`` (``text``, ``lang``, none null), from all its texts."""
     def columns(batch: pa.RecordBatch) -> dict:
         sums: dict[str, np.ndarray] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
@@ -88,7 +80,7 @@ def prototypes(labelled: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> dict[str,
                 sums[lang] = sums.get(lang, 0) + own.astype(np.int64)
         return {"lang": list(sums), "sums": [s.tolist() for s in sums.values()]}
 
-    parts = map_texts(chosen, columns, "lang string, sums array<bigint>")
+    parts = map_texts(labelled.select("lang", "text"), columns, "lang string, sums array<bigint>")
     totals = parts.select("lang", F.posexplode("sums")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     found: dict[str, np.ndarray] = {}
     for row in totals.collect():  # DIMENSIONS rows for each language
@@ -142,21 +134,23 @@ def length_class(text: str | None) -> int:
     return int(2 * np.log2(counts.sum() ** 2 / (counts ** 2).sum()) + 1e-9)
 
 
-def least_scores(docs: DataFrame, known: dict[str, np.ndarray], most: int = TEXTS_PER_LANGUAGE) -> dict[int, float]:
+def least_scores(docs: DataFrame, known: dict[str, np.ndarray]) -> dict[int, float]:
     """For each length class the score that nearly all texts in a known language reach.
 
-    It is taken from held-out documents with a known language, about ``most`` at
-    most, and from their beginnings of 4, 8, 16 and more characters, so that
-    short texts are measured by short ones.
+    It is taken from all held-out documents with a known language and from their
+    beginnings of 4, 8, 16 and more characters, so that short texts are measured
+    by short ones. Scores are counted in steps, so it is a whole step.
     """
     labelled = docs.where(held_out(F.col("doc_id")) & F.col("lang").isin(*known) & F.col("text").isNotNull()).select("doc_id", "text")
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, labelled.count()))) < most)
     sizes = F.filter(F.transform(F.sequence(F.lit(2), F.lit(30)), lambda i: F.pow(F.lit(2), i).cast("int")),
                      lambda n: n < 2 * F.length("text"))
-    pieces = chosen.select("doc_id", F.explode(sizes).alias("size"), "text").select("doc_id", F.expr("left(text, size)").alias("text"))
+    pieces = labelled.select("doc_id", F.explode(sizes).alias("size"), "text").select("doc_id", F.expr("left(text, size)").alias("text"))
     scores = identify(pieces, known, with_length=True).where("length >= 0")
-    found = scores.groupBy("length").agg(F.percentile("score", F.lit(LOST_SHARE)).alias("least"), F.count("*").alias("scores")).collect()
-    return {r.length: r.least for r in sorted(found) if r.scores >= FEWEST_SCORES}
+    steps = scores.groupBy("length", F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(F.count("*").alias("scores"))
+    length = Window.partitionBy("length")
+    reached = steps.select("length", "step", F.sum("scores").over(length).alias("all"), F.sum("scores").over(length.orderBy("step")).alias("so_far"))
+    found = reached.where((F.col("all") >= FEWEST_SCORES) & (F.col("so_far") > LOST_SHARE * F.col("all"))).groupBy("length").agg(F.min("step").alias("least"))
+    return {r.length: r.least / SCORE_STEPS for r in sorted(found.collect())}  # one row for each length class
 
 
 def in_known_language(docs: DataFrame, known: dict[str, np.ndarray], least: dict[int, float]) -> DataFrame:

@@ -7,7 +7,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from shoplens.llm.languages import held_out, identify, identify_documents_job, learned_languages, letter_vectors, profile
+from shoplens.llm.languages import (LOST_SHARE, held_out, identify, identify_documents_job, learned_languages, least_scores,
+                                    letter_vectors, profile, prototypes)
 
 PARTS = {"aa": ["ka", "to", "mi", "re"], "bb": ["sch", "ung", "er", "ß"], "cc": ["éa", "ux", "qu", "oi"]}
 
@@ -54,3 +55,19 @@ def test_stored_documents(spark, sf001):
     assert found.where(F.col("held_out") != held_out(F.col("doc_id"))).isEmpty()
     right = found.where("held_out and lang is not null").select(F.avg(F.expr("int(lang = lang_pred)"))).first()[0]
     assert right > 0.95
+
+
+def test_all_texts_count_for_prototypes_and_least_scores(spark):
+    draw = random.Random(2)
+    rows = [(i, made_up(draw, "aa", 1)[:4] or "kato", "aa") for i in range(15000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    total = sum(profile(text).astype(np.int64) for _, text, _ in rows)
+    known = prototypes(docs)
+    assert np.allclose(known["aa"], total / np.linalg.norm(total), atol=1e-12)
+    own = [r.doc_id for r in docs.where(held_out(F.col("doc_id"))).collect()]
+    scores = {}
+    for text in (rows[i][1] for i in own):  # texts of 2 letters have 2 triples, those of 4 letters 4
+        if len(text) == 4 and len({text[i:i + 3] for i in range(2)}) == 2:
+            scores.setdefault(4, []).append(float(known["aa"] @ profile(text) / np.linalg.norm(profile(text))))
+    ordered = sorted(scores[4])
+    assert abs(least_scores(docs, known)[4] - ordered[int(LOST_SHARE * len(ordered))]) <= 1e-4
