@@ -50,7 +50,8 @@ def lines_from_folder(spark: SparkSession, root: str, paths: Sequence[str] | Non
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     shifts = splits.select("path", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
     name = relative_name(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), root)
-    return read.join(shifts, ["path", "split"]).select(name.alias("file_name"), (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    # One row for each split, so the lines need not move to get their numbers.
+    return read.join(F.broadcast(shifts), ["path", "split"]).select(name.alias("file_name"), (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def manifest_of_lines(lines: DataFrame) -> DataFrame:

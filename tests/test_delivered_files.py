@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.plans import staging
 from shoplens.sources import csv_lines
+from shoplens.sources.landing import lines_from_folder
 
 from lineparse import split_plain, split_quoted, typed
 
@@ -129,3 +130,16 @@ def test_long_quoted_fields_and_inner_returns(spark):
     assert found[5].availability == "1\r"
     assert found[3].reason == "bad_value"
     assert (found[6].name, found[6].reason) == ("a\ufffd", None)  # a character like any other
+
+
+def test_lines_get_their_numbers_where_they_are_read(spark, tmp_path):
+    (tmp_path / "retail").mkdir()
+    (tmp_path / "retail/sales.csv").write_text("a\nb\nc\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = lines_from_folder(spark, str(tmp_path))
+        assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
