@@ -208,6 +208,24 @@ def sales_lines(spark, files, batch="batch-000"):
     return spark.createDataFrame(rows, schemas.LANDED_LINES)
 
 
+def test_days_run_together_report_only_what_is_loaded_by_then(spark, odd, monkeypatch):
+    from shoplens.plans import suites
+
+    few = [*suites.DIMENSION_REPORTS.values(), "average_sales"]
+    monkeypatch.setattr(suites, "RETAIL_REPORTS", {name: suites.RETAIL_REPORTS[name] for name in few})
+    sale = lambda i: f"{i},7,1,1,1,2031-02-01,10"
+    wh = Warehouse.create(spark, odd)
+    base = wh.table("sales")
+    store = stored.build(spark, base, wh.root)
+    lines = sales_lines(spark, {"2031-02-01": [sale(1)], "2031-02-02": [sale(2), sale(3)]})
+    verified = suites.daily_runs(wh, lines, ["2031-02-01", "2031-02-02"], store).collect()
+    assert sorted((r.load_slice, r.loaded_rows, r.matches) for r in verified) == [("2031-02-01", 1, True), ("2031-02-02", 2, True)]
+    rows = base.count()
+    for day, loaded in (("2031-02-01", 1), ("2031-02-02", 3)):
+        assert spark.read.parquet(f"{wh.root}/{day}/reports/average_sales").count() == rows + loaded
+    assert totals(store.read()) == totals(stored.spending_per_customer(wh.table("sales")))
+
+
 def test_changed_and_late_days_equal_a_rebuild(spark, odd):
     sale = lambda i, amount: f"{i},7,1,1,1,2031-02-01,{amount}"
     wh = Warehouse.create(spark, odd)
