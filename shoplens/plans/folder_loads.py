@@ -18,6 +18,7 @@ from shoplens.operators import current_rows
 from shoplens.plans.loading import AREA_TARGETS, load_area
 from shoplens.plans.versioned import VersionedTable
 from shoplens.plans.warehouse import Warehouse
+from shoplens.session import run_concurrently
 from shoplens.sources.landing import files_in_folder, lines_from_folder
 
 REGISTER = "file_name STRING, length BIGINT, modified TIMESTAMP, content STRING"
@@ -70,11 +71,12 @@ def load_folder(wh: Warehouse, landing: str) -> DataFrame:
         found = contents(lines).withColumnRenamed("content", "own")
         seen = touched.join(found, "file_name", "left").withColumn("own", F.coalesce("own", F.lit("0"))).persist(StorageLevel.MEMORY_AND_DISK)
         changed = seen.where("content is null or content != own").select("file_name", "path").persist(StorageLevel.MEMORY_AND_DISK)
-        new_paths = [r.path for r in changed.select("path").collect()]
-        if new_paths:
-            new_lines = lines_from_folder(wh.spark, landing, new_paths)
-            for area in AREA_TARGETS:
-                load_area(wh, new_lines, area)
+        new = changed.select("file_name", "path").collect()
+        if new:
+            # Each area has its own tables and reads only its own files.
+            own = {area: [r.path for r in new if r.file_name.startswith(f"{area}/")] for area in AREA_TARGETS}
+            run_concurrently([lambda area=area, paths=paths: load_area(wh, lines_from_folder(wh.spark, landing, paths), area)
+                              for area, paths in own.items() if paths])
             done = outcomes(wh).join(changed.select("file_name"), "file_name", "left_semi")
     out = listed.select("file_name").join(done, "file_name", "left").select(
         "file_name", F.coalesce("action", F.lit(SKIPPED)).alias("action"),

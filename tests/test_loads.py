@@ -345,3 +345,16 @@ def test_food_customers_latest_registration(spark):
     found = loading.latest_food_customers(spark.createDataFrame(rows, schemas.LANDED_LINES)).collect()
     assert sorted((r.customer_id, r.customer_name, r.email, r.phone, r.address, str(r.registered_on)) for r in found) == [
         (1, "Ann Poe", None, "03", None, "2031-01-02"), (2, None, "b@x.example", None, None, "2031-01-01")]
+
+
+def test_a_folder_load_reads_for_each_area_only_its_own_files(spark, odd, tmp_path, monkeypatch):
+    from shoplens.plans import folder_loads
+
+    names = ["retail/2031-02-01/batch-000/sales.csv", "food/2031-02-01/batch-000/orders.csv"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text("header\n")
+    read = {}
+    monkeypatch.setattr(folder_loads, "load_area", lambda wh, lines, area: read.update({area: [r.file_name for r in lines.collect()]}))
+    folder_loads.load_folder(Warehouse.create(spark, odd), str(tmp_path))
+    assert read == {"retail": names[:1], "food": names[1:]}
