@@ -6,7 +6,11 @@ texts it reads shard by shard, completely, at the lowered support; the phrases
 that are frequent somewhere are united, and all of these are then counted
 exactly over the whole corpus.
 
-Two things keep this small at any size. A shard also reports how often it has a
+Each shard reports the phrases that are common everywhere, and asks for less the
+more shards there are. So shards are few and large: a task reads as much as the
+number of cores allows, and counts a shard block by block, keeping only hashes.
+
+Two more things keep this small at any size. A shard also reports how often it has a
 phrase; what the other shards can hold at most is known, so a phrase that can't
 reach the support in sum is dropped at once, also where there are so many shards
 that each asks for a single occurrence. And phrases of three and more words are
@@ -37,9 +41,15 @@ UNKNOWN = "und"
 KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
-#: Bytes of text in a shard, one longer text aside; and of text that is hashed at once.
-SHARD_BYTES = 16 << 20
+#: Bytes of text in a task's shards, one for each language; tasks read less where cores would be idle.
+SHARD_BYTES = 128 << 20
+TASKS_PER_CORE = 2
+#: Bytes of text in a block, one longer text aside; of blocks whose phrases are only counted; and of text that is hashed at once.
+BLOCK_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20
 HASHED_BYTES = 1 << 20
+#: Ranges of hashes whose counts are summed one after the other.
+HASH_RANGES = 16
 #: Languages that shards know the size of; others have shards that ask for one occurrence.
 SIZED_LANGUAGES = 1000
 #: The filter of candidates: bits, a multiple of 32768, and bits for each candidate.
@@ -49,7 +59,7 @@ PROBES = 3
 RANKED_PARTS = 128
 
 
-class Shard:
+class Block:
     """Texts of one language: hashes of their words, and on request the words themselves."""
 
     def __init__(self, texts: list[bytes]):
@@ -76,24 +86,24 @@ class Shard:
     def text_at(self, place: int, length: int) -> str:
         """The phrase at a place, its words joined by single spaces."""
         start, end = self.starts[place], self.ends[place + length - 1]
-        block = int(np.searchsorted(self.offsets, start, side="right")) - 1
-        return b" ".join(self.texts[block][start - self.offsets[block]:end - self.offsets[block]].split()).decode("utf-8", "replace")
+        part = int(np.searchsorted(self.offsets, start, side="right")) - 1
+        return b" ".join(self.texts[part][start - self.offsets[part]:end - self.offsets[part]].split()).decode("utf-8", "replace")
 
 
-def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Shard]]:
-    """The language, bytes and content of each shard of a task's rows."""
+def blocks(batches: Iterator[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[tuple[str, int, Block]]:
+    """The language, bytes and content of each block of a task's rows."""
     held: dict[str, list[bytes]] = defaultdict(list)
     sizes: dict[str, int] = defaultdict(int)
     for batch in (part for b in batches for part in slices(b, "text")):
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             held[lang].append(text)
             sizes[lang] += len(text)
-        for lang in [k for k, size in sizes.items() if size >= SHARD_BYTES]:
-            yield lang, sizes.pop(lang), Shard(held.pop(lang))
+        for lang in [k for k, size in sizes.items() if size >= most]:
+            yield lang, sizes.pop(lang), Block(held.pop(lang))
         # Many rare languages together count as one large one.
-        if sum(sizes.values()) >= 2 * SHARD_BYTES:
-            yield from ((lang, sizes.pop(lang), Shard(held.pop(lang))) for lang in list(held))
-    yield from ((lang, sizes[lang], Shard(texts)) for lang, texts in held.items())
+        if sum(sizes.values()) >= 2 * most:
+            yield from ((lang, sizes.pop(lang), Block(held.pop(lang))) for lang in list(held))
+    yield from ((lang, sizes[lang], Block(texts)) for lang, texts in held.items())
 
 
 class PhraseFilter:
@@ -124,9 +134,9 @@ class PhraseFilter:
         return found
 
 
-def places_with_known_pairs(shard: Shard, known: PhraseFilter, longest: int) -> list[np.ndarray]:
+def places_with_known_pairs(block: Block, known: PhraseFilter, longest: int) -> list[np.ndarray]:
     """For each length from 2 on the places where all pairs of neighbouring words may be frequent."""
-    hashes, whole = shard.phrases(2)
+    hashes, whole = block.phrases(2)
     pairs = known.holds(hashes) & whole
     found = [pairs]
     while len(found) < longest - 1:
@@ -140,28 +150,71 @@ def language_sizes(texts: DataFrame) -> dict[str, int]:
     return dict(map(tuple, sizes.orderBy(F.desc("size")).limit(SIZED_LANGUAGES).collect()))
 
 
-def mined(texts: DataFrame, size_of: dict[str, int], lengths: range, support: int, pairs: PhraseFilter | None = None) -> DataFrame:
-    """Hashes of the phrases that may be frequent; with ``pairs`` given, only where all pairs in them may be."""
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in order, and how often each occurs."""
+    own = np.sort(hashes)
+    first = np.flatnonzero(np.diff(own, prepend=own[:1] ^ np.uint64(1)))
+    return own[first], np.diff(first, append=len(own)).astype(np.int32)
+
+
+def shards(batches: Iterator[pa.RecordBatch], lengths: range, pairs: PhraseFilter | None = None, most: int = SHARD_BYTES,
+           block_bytes: int = COUNTED_BYTES) -> Iterator[tuple[str, int, list[tuple[np.ndarray, np.ndarray]]]]:
+    """The language and bytes of each shard of a task's rows, and the phrases counted in each of its blocks, as from :func:`distinct`."""
+    sizes: dict[str, int] = defaultdict(int)
+    counted: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+    for lang, size, block in blocks(batches, block_bytes):
+        fitting = places_with_known_pairs(block, pairs, lengths[-1]) if pairs else None
+        for length in lengths:
+            hashes, whole = block.phrases(length)
+            counted[lang].append(distinct(hashes[fitting[length - 2] & whole if fitting else whole]))
+        sizes[lang] += size
+        if sum(sizes.values()) >= most:
+            yield from ((k, sizes.pop(k), counted.pop(k)) for k in list(counted))
+    yield from ((k, sizes.pop(k), counted.pop(k)) for k in list(counted))
+
+
+def summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all blocks with the sums of their counts, a range of hashes at a time."""
+    bounds = np.arange(1, HASH_RANGES, dtype=np.uint64) * np.uint64(2**64 // HASH_RANGES)
+    cuts = [[0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)] for hashes, _ in counted]
+    for i in range(HASH_RANGES):
+        hashes, counts = (np.concatenate([part[cut[i]:cut[i + 1]] for part, cut in zip(parts, cuts)]) for parts in zip(*counted))
+        if len(hashes):
+            order = np.argsort(hashes, kind="stable")
+            hashes = hashes[order]
+            first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] ^ np.uint64(1)))
+            yield hashes[first], np.add.reduceat(counts[order], first, dtype=np.int64)
+
+
+def in_large_parts(texts: DataFrame, size: int) -> DataFrame:
+    """The texts, of ``size`` bytes in all, in no more partitions than cores or memory ask for."""
+    return texts.coalesce(max(TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism, -(-size // SHARD_BYTES)))
+
+
+def reports(texts: DataFrame, size_of: dict[str, int], lengths: range, support: int, pairs: PhraseFilter | None = None) -> DataFrame:
+    """``lang, phrase, more``: phrases frequent in a shard, by how much more often they occur than other phrases may.
+
+    The row with the phrase null has what these others may have.
+    """
     known = texts.sparkSession.sparkContext.broadcast(pairs)
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.int64()), ("more", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, size, shard in shards(batches):
+        for lang, size, counted in shards(batches, lengths, known.value):
             # Other shards have a phrase that they don't report less often than this in sum over all shards.
             least = max(1, -(-support * size // size_of[lang])) if lang in size_of else 1
-            fitting = places_with_known_pairs(shard, known.value, lengths[-1]) if known.value else None
-            yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": pa.array([None], pa.int64()), "more": [least - 1]})
-            for length in lengths:
-                hashes, whole = shard.phrases(length)
-                own = np.sort(hashes[fitting[length - 2] & whole if fitting else whole])
-                first = np.flatnonzero(np.diff(own, prepend=own[:1] ^ np.uint64(1)))
-                counts = np.diff(first, append=len(own))
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [None], "more": [least - 1]}, schema=schema)
+            for hashes, counts in summed(counted):
                 often = counts >= least
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * int(often.sum())), "phrase": own[first[often]].view(np.int64), "more": counts[often] - least + 1},
-                    schema=pa.schema([("lang", pa.string()), ("phrase", pa.int64()), ("more", pa.int64())]))
+                    "lang": [lang] * int(often.sum()), "phrase": hashes[often].view(np.int64), "more": counts[often] - least + 1}, schema=schema)
+
+    return texts.mapInArrow(run, "lang string, phrase bigint, more bigint")
+
 
-    found = stored(texts.mapInArrow(run, "lang string, phrase bigint, more bigint").groupBy("lang", "phrase").agg(
-        F.sum("more").alias("more")), "phrase_shards")
+def mined(texts: DataFrame, size_of: dict[str, int], lengths: range, support: int, pairs: PhraseFilter | None = None) -> DataFrame:
+    """Hashes of the phrases that may be frequent; with ``pairs`` given, only where all pairs in them may be."""
+    found = stored(reports(texts, size_of, lengths, support, pairs).groupBy("lang", "phrase").agg(F.sum("more").alias("more")), "phrase_shards")
     unseen = F.broadcast(found.where("phrase is null and more > 0").select("lang", F.col("more").alias("unseen")))  # SIZED_LANGUAGES rows at most
     return found.where("phrase is not null").join(unseen, "lang", "left").where(
         F.col("more") + F.coalesce("unseen", F.lit(0)) >= support).select("phrase")
@@ -176,14 +229,14 @@ def exact_counts(texts: DataFrame, candidates: PhraseFilter, longest: int, suppo
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("count", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, _, shard in shards(batches):
-            yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [None], "words": [0], "count": [len(shard.words)]}, schema=schema)
+        for lang, _, block in blocks(batches):
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [None], "words": [0], "count": [len(block.words)]}, schema=schema)
             for length in range(1, longest + 1):
-                hashes, whole = shard.phrases(length)
+                hashes, whole = block.phrases(length)
                 places = np.flatnonzero(known.value.holds(hashes) & whole)
                 _, first, counts = np.unique(hashes[places], return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_pydict({
-                    "lang": [lang] * len(first), "phrase": [shard.text_at(p, length) for p in places[first].tolist()],
+                    "lang": [lang] * len(first), "phrase": [block.text_at(p, length) for p in places[first].tolist()],
                     "words": [length] * len(first), "count": counts}, schema=schema)
 
     counted = texts.mapInArrow(run, "lang string, phrase string, words int, count bigint")
@@ -241,6 +294,7 @@ def collocations(docs: DataFrame, support: int = SUPPORT, longest: int = MOST_WO
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     size_of = language_sizes(texts)
+    texts = in_large_parts(texts, sum(size_of.values()))
     short = PhraseFilter.of(mined(texts, size_of, range(1, 3), support))
     long = PhraseFilter.of(mined(texts, size_of, range(3, longest + 1), support, short))
     counts = stored(exact_counts(texts, short | long, longest, support), "phrase_counts")

@@ -7,8 +7,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from shoplens.llm.collocations import KINDS, PhraseFilter, collocations
+from shoplens.llm.collocations import KINDS, PhraseFilter, collocations, in_large_parts, reports, shards, summed
 from shoplens.llm.word_hashes import phrase_hashes, words_in
 
 
@@ -60,6 +61,34 @@ def test_the_filter_holds_what_was_put_in(spark):
     assert held[:1000].all() and held[1000:].sum() < 5
 
 
+def test_a_shard_counts_phrases_over_all_its_blocks():
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", k=30)) for _ in range(200)]
+    langs = draw.choices(["en", "de"], k=200)
+    rows = pa.RecordBatch.from_pydict({"lang": langs, "text": [t.encode() for t in texts]})
+    expected = {k: Counter(" ".join(p) for t, lang in zip(texts, langs) if lang == k for w in [t.split()] for n in (1, 2) for p in zip(*(w[i:] for i in range(n))))
+                for k in ("en", "de")}
+    for most in (1 << 20, 3000):
+        found, sizes, parts = defaultdict(Counter), Counter(), 0
+        for lang, size, counted in shards((rows.slice(i, 5) for i in range(0, 200, 5)), range(1, 3), most=most, block_bytes=500):
+            own = [(h, n) for hashes, counts in summed(counted) for h, n in zip(hashes.tolist(), counts.tolist())]
+            assert len(own) == len(dict(own))
+            found[lang].update(dict(own))
+            sizes[lang] += size
+            parts += 1
+        assert parts == 2 if most > 3000 else parts > 2
+        assert {k: sorted(c.values()) for k, c in found.items()} == {k: sorted(c.values()) for k, c in expected.items()}
+        assert sizes == {k: sum(len(t) for t, lang in zip(texts, langs) if lang == k) for k in expected}
+
+
+def test_reports_do_not_multiply_with_the_files_read(spark):
+    rows = [("en", b"one two three four")] * 640
+    texts = spark.createDataFrame(rows, "lang string, text binary").repartition(64)
+    size = sum(len(t) for _, t in rows)
+    found = reports(in_large_parts(texts, size), {"en": size}, range(1, 3), 100).where("phrase is not null").groupBy("phrase").count().collect()
+    assert len(found) == 7 and max(r["count"] for r in found) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_results_equal_counts_of_every_phrase(spark):
     draw = random.Random(12)
     words = [f"w{i}" for i in range(25)] + ["É", "é", "New", "York", "a\x1fb", "\xa0x", "1", "-"]
